@@ -20,12 +20,16 @@ from ledgerline.session import ensure_checkpoint_dir
 _PID = "_range_pid"
 
 
-def _range_partitioned(df: DataFrame, order_col: str, partitions: int | None) -> DataFrame:
+def _cols(order_col):
+    return [order_col] if isinstance(order_col, str) else list(order_col)
+
+
+def _range_partitioned(df: DataFrame, order_col, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, F.col(order_col))
-              .sortWithinPartitions(order_col)
+    ranged = (df.repartitionByRange(n, *[F.col(c) for c in _cols(order_col)])
+              .sortWithinPartitions(*_cols(order_col))
               .withColumn(_PID, F.spark_partition_id()))
     return ranged.checkpoint(eager=True)
 
@@ -37,7 +41,7 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
     ``order_col`` must be unique. The first row gets null.
     """
     ranged = _range_partitioned(df, order_col, partitions)
-    before = Window.partitionBy(_PID).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(_PID).orderBy(*_cols(order_col)).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local_prior", F.max(value_col).over(before))
     carry = (ranged.groupBy(_PID).agg(F.max(value_col).alias("_part_max"))
              .withColumn("_carry", F.max("_part_max").over(
@@ -48,12 +52,13 @@ def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: st
             .drop("_local_prior", "_carry", _PID))
 
 
-def global_row_number(df: DataFrame, order_col: str, out_col: str, start: int = 1,
+def global_row_number(df: DataFrame, order_col, out_col: str, start: int = 1,
                       partitions: int | None = None) -> DataFrame:
-    """Number rows ``start, start + 1, ...`` in ascending unique ``order_col``."""
+    """Number rows ``start, start + 1, ...`` in ascending unique ``order_col``
+    (a column name or a list of them)."""
     ranged = _range_partitioned(df, order_col, partitions)
     local = ranged.withColumn("_local_rn", F.row_number().over(
-        Window.partitionBy(_PID).orderBy(order_col)))
+        Window.partitionBy(_PID).orderBy(*_cols(order_col))))
     offsets = (ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_part_rows"))
                .withColumn("_offset", F.coalesce(F.sum("_part_rows").over(
                    Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
