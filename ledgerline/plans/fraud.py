@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import fraud as ops
+from ledgerline.operators import models
 from ledgerline.sources.tables import read_table
 
 
@@ -86,3 +87,7 @@ def transaction_row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_preview(spark: SparkSession, folder: str) -> DataFrame:
     return ops.preview(payments(spark, folder))
+
+
+def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return models.fraud_classifier(payments(spark, folder))

@@ -53,7 +53,7 @@ def curate(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame
     Returns the curated table read back, columns in landing order with lineage.
     """
     spark = lines.sparkSession
-    landing.quarantine_raw_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    landing.quarantine_raw_lines(lines, include_null_step=True).write.mode("overwrite").parquet(quarantine_path)
     sinks.write_partitioned(landing.clean_transactions(lines), table_path, "step")
     return sinks.read_partitioned(spark, table_path, CURATED_SCHEMA).select(*CURATED_COLUMNS)
 

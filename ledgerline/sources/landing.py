@@ -88,9 +88,18 @@ def read_landed_transactions(lines: DataFrame) -> DataFrame:
     return split.select(*LINEAGE, *typed)
 
 
-def quarantine_raw_lines(lines: DataFrame) -> DataFrame:
-    """Lines that cannot become a clean row: wrong cell count, a bad cell, or no step."""
-    return (_classified(lines).filter(F.col("_reason").isNotNull())
+def quarantine_raw_lines(lines: DataFrame, include_null_step: bool = False) -> DataFrame:
+    """Lines that cannot become a clean row, with the reason.
+
+    ``field_count``: other than eleven cells; ``bad_cell``: a cell that does
+    not parse, the first such column named. Lines whose cells are fine but
+    whose step is null are listed only with ``include_null_step`` (reason
+    ``null_step``); the curation job quarantines them, as they have no hour.
+    """
+    classified = _classified(lines)
+    if not include_null_step:
+        classified = classified.filter(F.col("_reason") != "null_step")
+    return (classified.filter(F.col("_reason").isNotNull())
             .select(*LINEAGE, F.regexp_replace(F.col("line"), r"\r\z", "").alias("line"),
                     F.col("_reason").alias("reason"), F.col("_column").alias("column")))
 
@@ -217,7 +226,7 @@ q AS (
   FROM c)"""
 
 QUARANTINE_RAW_LINES_SQL = _landed_sql_base() + "," + _REASONS_SQL + """
-SELECT file_name, line_no, line, reason, "column" FROM q WHERE reason IS NOT NULL
+SELECT file_name, line_no, line, reason, "column" FROM q WHERE reason IN ('field_count', 'bad_cell')
 """
 
 CURATE_TRANSACTIONS_SQL = _landed_sql_base() + "," + _REASONS_SQL + f"""
