@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import fraud as ops
-from ledgerline.operators import models
+from ledgerline.operators import graph, models
 from ledgerline.sources.tables import read_table
 
 
@@ -91,3 +91,15 @@ def transaction_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return models.fraud_classifier(payments(spark, folder))
+
+
+def money_flow_components(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.money_flow_components(payments(spark, folder))
+
+
+def hops_from_fraud(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.hops_from_fraud(payments(spark, folder))
+
+
+def receiver_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.receiver_pagerank(payments(spark, folder))
