@@ -37,6 +37,10 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(recursive=False))
+    if hasattr(value, "tolist"):
+        return _norm(value.tolist())
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         return _norm(value.item())
     if isinstance(value, (list, tuple)):
@@ -46,11 +50,14 @@ def _norm(value):
     return value
 
 
+def _is_container(v) -> bool:
+    return isinstance(v, (list, tuple, dict)) or hasattr(v, "tolist") or hasattr(v, "asDict")
+
+
 def _rows(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple, dict)) and pd.isna(v)) else v)
-                         for v in rec))
+        out.append(tuple(_norm(v) if _is_container(v) or not pd.isna(v) else None for v in rec))
     return out
 
 
