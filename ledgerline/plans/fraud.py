@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import fraud as ops
-from ledgerline.operators import graph, models
+from ledgerline.operators import graph, models, sketches
 from ledgerline.sources.tables import read_table
 
 
@@ -103,3 +103,15 @@ def hops_from_fraud(spark: SparkSession, folder: str) -> DataFrame:
 
 def receiver_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.receiver_pagerank(payments(spark, folder))
+
+
+def approx_distinct_senders(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_senders(payments(spark, folder))
+
+
+def approx_amount_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_amount_quantiles_by_type(payments(spark, folder))
+
+
+def approx_heavy_receivers(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_heavy_receivers(payments(spark, folder))
