@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.session import ensure_checkpoint_dir, pin
 
 _PID = "_range_pid"
 
@@ -31,7 +31,7 @@ def _range_partitioned(df: DataFrame, order_col, partitions: int | None) -> Data
     ranged = (df.repartitionByRange(n, *[F.col(c) for c in _cols(order_col)])
               .sortWithinPartitions(*_cols(order_col))
               .withColumn(_PID, F.spark_partition_id()))
-    return ranged.checkpoint(eager=True)
+    return pin(ranged)
 
 
 def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.session import pin
 
 # Relative standard error of the distinct-count sketch (1%).
 DISTINCT_RSD = 0.01
@@ -67,9 +67,7 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, slack: float = 0
     schema = f"{key} string, count long, rows long"
     summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
         lambda it: _misra_gries(it, key, k), schema)
-    ensure_checkpoint_dir(df.sparkSession)
-    merged = summaries.groupBy(key).agg(F.sum("count").alias("est_count"), F.sum("rows").alias("_rows"))
-    merged = merged.checkpoint(eager=True)
+    merged = pin(summaries.groupBy(key).agg(F.sum("count").alias("est_count"), F.sum("rows").alias("_rows")))
     total = merged.filter(F.col(key).isNull()).select("_rows").first()
     n = int(total[0]) if total else 0
     threshold = (share - slack / 2.0) * n

@@ -54,7 +54,8 @@ def curate(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame
     """
     spark = lines.sparkSession
     landing.quarantine_raw_lines(lines, include_null_step=True).write.mode("overwrite").parquet(quarantine_path)
-    sinks.write_partitioned(landing.clean_transactions(lines), table_path, "step")
+    sinks.write_partitioned(landing.clean_transactions(lines), table_path, "step",
+                            tiebreak=["file_name", "line_no"])
     return sinks.read_partitioned(spark, table_path, CURATED_SCHEMA).select(*CURATED_COLUMNS)
 
 
@@ -125,7 +126,8 @@ def write_transactions_by_step(spark: SparkSession, folder: str) -> DataFrame:
     """Payments as Parquet partitioned by step (step last), read back."""
     path = work_path(spark, "payments_by_step")
     tx = read_table(spark, folder, "payments")
-    sinks.write_partitioned(tx.select(*[f.name for f in PAYMENTS_BY_STEP_SCHEMA.fields]), path, "step")
+    sinks.write_partitioned(tx.select(*[f.name for f in PAYMENTS_BY_STEP_SCHEMA.fields]), path, "step",
+                            tiebreak=["tx_id"])
     return sinks.read_partitioned(spark, path, PAYMENTS_BY_STEP_SCHEMA)
 
 
@@ -142,7 +144,7 @@ def type_step_summary(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, "type_step_summary")
     summary = ops.type_step_summary(read_table(spark, folder, "payments"))
     sinks.write_partitioned(summary.select("type", "tx_count", "amount_count", "total_amount", "step"),
-                            path, "step")
+                            path, "step", tiebreak=["type"])
     schema = T.StructType([T.StructField("type", T.StringType()), T.StructField("tx_count", T.LongType()),
                            T.StructField("amount_count", T.LongType()),
                            T.StructField("total_amount", T.DoubleType()),

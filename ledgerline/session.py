@@ -71,3 +71,19 @@ def work_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "ledgerline-work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def pin(df):
+    """Materialise ``df`` as a reliable checkpoint in the checkpoint folder.
+
+    The plan is persisted first so the checkpoint write reads the computed
+    rows instead of computing them a second time; the persisted copy is
+    released once the checkpoint exists. The result reads only the
+    checkpoint, so its lineage is cut and lost executors do not force
+    earlier stages to be recomputed.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] | str = "step",
+                      tiebreak: Sequence[str] = (), partitions: int | None = None,
                       max_records_per_file: int = 5_000_000) -> None:
     """Write Parquet partitioned by ``by``, replacing only partitions present in ``df``.
 
-    Rows are sorted by the partition columns within each task instead of being
-    shuffled: landing order already follows the hour, so each task holds a
-    narrow range of partitions and writes few files, and a hot partition is
-    still written by many tasks in parallel.
+    Rows are range-partitioned on ``by`` plus ``tiebreak`` first: each task
+    then writes a contiguous block of partition folders (about one file per
+    folder in total instead of one per task and folder), and a hot partition
+    value is split across tasks by the tie-break columns.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    (df.sortWithinPartitions(*cols).write
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = df.repartitionByRange(n, *[F.col(c) for c in [*cols, *tiebreak]])
+    (clustered.sortWithinPartitions(*cols).write
      .mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)

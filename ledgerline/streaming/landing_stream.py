@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.plans.ingest import CURATED_COLUMNS, CURATED_SCHEMA
-from ledgerline.sources import landing
+from ledgerline.sources import landing, sinks
 from ledgerline.sources.tables import LANDED_LINE_SCHEMA
 from ledgerline.streaming.common import read_stream, run_until_caught_up
 
@@ -33,9 +33,8 @@ def run_incremental_load(spark: SparkSession, landing_dir: str, table_dir: str,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         tagged = F.lit(batch_id).cast("bigint")
-        (landing.clean_transactions(batch).withColumn("load_batch", tagged)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("step", "load_batch").parquet(table_dir))
+        sinks.write_partitioned(landing.clean_transactions(batch).withColumn("load_batch", tagged), table_dir,
+                                ["step", "load_batch"], tiebreak=["file_name", "line_no"])
         (landing.quarantine_raw_lines(batch, include_null_step=True).withColumn("load_batch", tagged)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_batch").parquet(quarantine_dir))
