@@ -361,3 +361,45 @@ SELECT tx_id, step, prior_max_step, prior_max_step - step AS hours_late
 FROM w WHERE step < prior_max_step
 """
 
+
+
+def receiver_risk_profile(tx: DataFrame, window: int = 24) -> DataFrame:
+    """Per receiving account: distinct senders, rows, money received, fraud
+    share, senders drained by the payment, and transfer-then-cash-out pairs
+    in which the account is the mule.
+
+    The mule-pair count is aggregated per account before it is joined, so
+    the join is one row per account on each side.
+    """
+    drained = (F.col("oldbalanceOrg") > 0) & (F.col("newbalanceOrig") == 0)
+    base = tx.groupBy("nameDest").agg(
+        F.countDistinct("nameOrig").alias("senders"),
+        F.count(F.lit(1)).alias("tx_count"),
+        F.sum("amount").alias("total_received"),
+        F.sum("isFraud").cast("bigint").alias("fraud_tx"),
+        F.count(F.when(drained, 1)).alias("drained_senders_tx"))
+    pairs = (transfer_then_cashout(tx, window).groupBy(F.col("account").alias("nameDest"))
+             .agg(F.count(F.lit(1)).alias("mule_pairs")))
+    return (base.join(pairs, "nameDest", "left")
+            .select("nameDest", "senders", "tx_count", "total_received", "fraud_tx",
+                    (F.col("fraud_tx") / F.col("tx_count")).alias("fraud_share"),
+                    "drained_senders_tx", F.coalesce("mule_pairs", F.lit(0)).cast("bigint").alias("mule_pairs")))
+
+
+RECEIVER_RISK_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT tx_id, step, type, amount, nameOrig, nameDest, isFraud FROM payments),
+pairs AS (
+  SELECT t.nameDest AS account, count(*) AS mule_pairs
+  FROM d t JOIN d c ON c.nameOrig = t.nameDest AND c.amount = t.amount
+  WHERE t.type = 'TRANSFER' AND c.type = 'CASH_OUT' AND c.tx_id > t.tx_id
+    AND c.step >= t.step AND c.step <= t.step + 24
+  GROUP BY t.nameDest),
+b AS (
+  SELECT nameDest, count(DISTINCT nameOrig) AS senders, count(*) AS tx_count, sum(amount) AS total_received,
+         CAST(sum(isFraud) AS BIGINT) AS fraud_tx,
+         count(CASE WHEN oldbalanceOrg > 0 AND newbalanceOrig = 0 THEN 1 END) AS drained_senders_tx
+  FROM payments GROUP BY nameDest)
+SELECT b.nameDest, senders, tx_count, total_received, fraud_tx, fraud_tx::DOUBLE / tx_count AS fraud_share,
+       drained_senders_tx, CAST(coalesce(mule_pairs, 0) AS BIGINT) AS mule_pairs
+FROM b LEFT JOIN pairs ON b.nameDest = pairs.account
+"""

@@ -115,3 +115,7 @@ def approx_amount_quantiles_by_type(spark: SparkSession, folder: str) -> DataFra
 
 def approx_heavy_receivers(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_heavy_receivers(payments(spark, folder))
+
+
+def receiver_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.receiver_risk_profile(payments(spark, folder))

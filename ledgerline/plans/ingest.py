@@ -109,6 +109,10 @@ def quarantine_raw_lines(spark: SparkSession, folder: str) -> DataFrame:
     return landing.quarantine_raw_lines(landed_lines(spark, folder))
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.quarantine_summary(landed_lines(spark, folder))
+
+
 def delimiter_audit(spark: SparkSession, folder: str) -> DataFrame:
     return landing.delimiter_audit(landed_lines(spark, folder))
 

@@ -39,7 +39,8 @@ def _split_lines(lines: DataFrame) -> DataFrame:
               .withColumn("_delim", F.coalesce(F.col("_delim"), F.lit(",")))
               .withColumn("_body", body))
     kept = joined.filter((F.col("_body") != "") & (F.col("_body") != header))
-    cells = F.split(F.col("_body"), F.when(F.col("_delim") == "\t", F.lit("\t")).otherwise(F.lit(",")), -1)
+    cells = (F.when(F.col("_delim") == "\t", F.split(F.col("_body"), "\t", -1))
+             .otherwise(F.split(F.col("_body"), ",", -1)))
     return kept.withColumn("_cells", F.transform(cells, lambda c: F.trim(c)))
 
 
@@ -232,3 +233,19 @@ SELECT file_name, line_no, line, reason, "column" FROM q WHERE reason IN ('field
 CURATE_TRANSACTIONS_SQL = _landed_sql_base() + "," + _REASONS_SQL + f"""
 SELECT file_name, line_no, {", ".join(TX_COLUMNS)} FROM q WHERE reason IS NULL
 """
+
+
+def quarantine_summary(lines: DataFrame) -> DataFrame:
+    """Quarantined lines per file, reason and column: an ingest quality report.
+
+    Includes lines whose only fault is a missing step, as curation
+    quarantines them.
+    """
+    return (quarantine_raw_lines(lines, include_null_step=True)
+            .groupBy("file_name", "reason", "column").agg(F.count(F.lit(1)).alias("lines")))
+
+
+QUARANTINE_SUMMARY_SQL = _landed_sql_base() + "," + _REASONS_SQL + """
+SELECT file_name, reason, "column", count(*) AS lines FROM q WHERE reason IS NOT NULL
+GROUP BY file_name, reason, "column"
+"""

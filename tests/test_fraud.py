@@ -28,6 +28,7 @@ CASES = [
     ("late_transaction_rows", ops.LATE_TRANSACTION_ROWS_SQL, False),
     ("transaction_row_count", ops.TRANSACTION_ROW_COUNT_SQL, False),
     ("transaction_preview", ops.TRANSACTION_PREVIEW_SQL, True),
+    ("receiver_risk_profile", ops.RECEIVER_RISK_PROFILE_SQL, False),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     ("quarantine_raw_lines", landing.QUARANTINE_RAW_LINES_SQL),
     ("curate_transactions", landing.CURATE_TRANSACTIONS_SQL),
     ("delimiter_audit", landing.DELIMITER_AUDIT_SQL),
+    ("quarantine_summary", landing.QUARANTINE_SUMMARY_SQL),
     ("smoke_table_roundtrip", ingest.SMOKE_TABLE_ROUNDTRIP_SQL),
 ]
 
