@@ -403,3 +403,10 @@ SELECT b.nameDest, senders, tx_count, total_received, fraud_tx, fraud_tx::DOUBLE
        drained_senders_tx, CAST(coalesce(mule_pairs, 0) AS BIGINT) AS mule_pairs
 FROM b LEFT JOIN pairs ON b.nameDest = pairs.account
 """
+
+
+def filter_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """Rows whose ``column`` equals one of ``values`` (one value is an equality filter)."""
+    values = list(values)
+    cond = F.col(column) == values[0] if len(values) == 1 else F.col(column).isin(values)
+    return df.filter(cond)

@@ -31,11 +31,6 @@ PAYMENTS_BY_STEP_SCHEMA = T.StructType(
     + [f for f in RAW_TX_SCHEMA.fields if f.name != "step"]
     + [T.StructField("step", T.IntegerType())])
 
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
-    T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
-    T.StructField("column", T.StringType())])
-
 HOURLY_SCHEMA = T.StructType([T.StructField("step", T.IntegerType()),
                               T.StructField("daily_sum", T.DoubleType())])
 

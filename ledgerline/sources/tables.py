@@ -63,3 +63,12 @@ DEFAULT_STATUS = "новый"
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_orders_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read order records stored as JSON lines into the typed order table.
+
+    The schema is fixed (no inference pass over the data); records that do
+    not fit it keep nulls in the fields that failed.
+    """
+    return spark.read.schema(ORDER_SCHEMA).option("mode", "PERMISSIVE").json(path)
