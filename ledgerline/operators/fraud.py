@@ -206,6 +206,27 @@ FROM payments GROUP BY step, type
 """
 
 
+def fraud_rate_by_hour_of_day(tx: DataFrame) -> DataFrame:
+    """Fraud counts and percent per (hour of day, type); step 1 is hour 0 of day 1.
+
+    Shows at which hours of the day fraud clusters, pooling all days.
+    """
+    hour = F.pmod(F.col("step") - F.lit(1), F.lit(24)).cast("int")
+    agg = (tx.groupBy(hour.alias("hour_of_day"), "type")
+           .agg(F.count(F.lit(1)).alias("total_tx"),
+                F.sum("isFraud").cast("bigint").alias("fraud_tx")))
+    return agg.withColumn("fraud_percent",
+                          _round2(F.lit(100.0) * F.col("fraud_tx") / F.col("total_tx")))
+
+
+FRAUD_RATE_BY_HOUR_OF_DAY_SQL = """
+SELECT CAST(((step - 1) % 24 + 24) % 24 AS INTEGER) AS hour_of_day, type, count(*) AS total_tx,
+       CAST(sum(isFraud) AS BIGINT) AS fraud_tx,
+       round(100.0 * sum(isFraud)::DOUBLE / count(*), 2) AS fraud_percent
+FROM payments GROUP BY 1, 2
+"""
+
+
 def duplicate_transactions(tx: DataFrame) -> DataFrame:
     """Transaction ids that landed more than once, with the number of copies."""
     return (tx.groupBy("tx_id").agg(F.count(F.lit(1)).alias("copies"))

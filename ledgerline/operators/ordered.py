@@ -66,3 +66,28 @@ def global_row_number(df: DataFrame, order_col, out_col: str, start: int = 1,
     return (local.join(F.broadcast(offsets), _PID)
             .withColumn(out_col, (F.col("_offset") + F.col("_local_rn") + F.lit(start - 1)).cast("bigint"))
             .drop("_local_rn", "_offset", _PID))
+
+
+def previous_in_group(df: DataFrame, group_col: str, order_col: str, value_col: str, out_col: str,
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = ``value_col`` of the previous row of the same group in
+    ``order_col`` order (null for a group's first row).
+
+    Rows are range-partitioned on (group, order), so a group with a third of
+    all rows is spread over several partitions instead of one window task.
+    Inside a partition a window per (partition, group) takes the previous
+    value; a group's first row in a partition takes the last row of the
+    preceding non-empty partition when that row belongs to the same group
+    (one carry row per partition, broadcast).
+    """
+    ranged = _range_partitioned(df, [group_col, order_col], partitions)
+    w = Window.partitionBy(_PID, group_col).orderBy(order_col)
+    local = (ranged.withColumn("_prev", F.lag(value_col).over(w))
+             .withColumn("_rn", F.row_number().over(w)))
+    last = (ranged.groupBy(_PID).agg(F.max(F.struct(group_col, order_col, value_col)).alias("_last"))
+            .withColumn("_carry", F.lag("_last").over(Window.orderBy(_PID)))
+            .select(_PID, "_carry"))
+    carried = F.when(F.col("_carry")[group_col] == F.col(group_col), F.col("_carry")[value_col])
+    return (local.join(F.broadcast(last), _PID, "left")
+            .withColumn(out_col, F.when(F.col("_rn") == 1, carried).otherwise(F.col("_prev")))
+            .drop("_prev", "_rn", "_carry", _PID))

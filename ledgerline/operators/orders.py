@@ -320,3 +320,50 @@ SELECT order_number,
        coalesce(regexp_full_match(translate(order_number, '-_', ''), '[\\p{L}\\p{N}]+'), false) AS is_valid
 FROM n
 """
+
+
+ORDER_EVENTS = "order-events"
+
+
+def status_events(messages: DataFrame) -> DataFrame:
+    """``status_changed`` events of the order event queue with an integer
+    ``order_id`` and a string ``status``: ``seq, published_at, order_id, status``."""
+    v = F.try_parse_json(F.col("payload"))
+    oid = F.try_variant_get(v, "$.order_id", "variant")
+    status = F.try_variant_get(v, "$.status", "variant")
+    ok = (F.schema_of_variant(v).startswith("OBJECT")
+          & (F.try_variant_get(v, "$.event", "string") == "status_changed")
+          & F.schema_of_variant(oid).isin("TINYINT", "SMALLINT", "INT", "BIGINT")
+          & (F.schema_of_variant(status) == "STRING"))
+    return (messages.filter(F.col("queue") == ORDER_EVENTS)
+            .select("seq", "published_at", F.when(ok, F.try_variant_get(oid, "$", "bigint")).alias("order_id"),
+                    F.try_variant_get(status, "$", "string").alias("status"), ok.alias("_ok"))
+            .filter(F.coalesce("_ok", F.lit(False))).drop("_ok"))
+
+
+def order_status_transitions(messages: DataFrame) -> DataFrame:
+    """How often each status follows each other status for the same order,
+    from the order event queue in ``seq`` order (an audit of the workflow)."""
+    from ledgerline.operators.ordered import previous_in_group
+
+    events = status_events(messages.dropDuplicates(["seq"])).select("order_id", "seq", "status")
+    paired = previous_in_group(events, "order_id", "seq", "status", "from_status")
+    return (paired.filter(F.col("from_status").isNotNull())
+            .groupBy("from_status", F.col("status").alias("to_status"))
+            .agg(F.count(F.lit(1)).alias("transitions")))
+
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH e AS (
+  SELECT DISTINCT seq, payload FROM queue_messages
+  WHERE queue = 'order-events' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND json_extract_string(payload, '$.event') = 'status_changed'
+    AND json_type(payload, '$.order_id') IN ('BIGINT', 'UBIGINT')
+    AND json_type(payload, '$.status') = 'VARCHAR'),
+s AS (
+  SELECT CAST(json_extract(payload, '$.order_id') AS BIGINT) AS order_id, seq,
+         json_extract_string(payload, '$.status') AS status FROM e),
+p AS (SELECT status, lag(status) OVER (PARTITION BY order_id ORDER BY seq) AS from_status FROM s)
+SELECT from_status, status AS to_status, count(*) AS transitions FROM p
+WHERE from_status IS NOT NULL GROUP BY 1, 2
+"""

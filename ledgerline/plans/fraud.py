@@ -119,3 +119,7 @@ def approx_heavy_receivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def receiver_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
     return ops.receiver_risk_profile(payments(spark, folder))
+
+
+def fraud_rate_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.fraud_rate_by_hour_of_day(payments(spark, folder))

@@ -95,3 +95,7 @@ def items_json_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_item_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ops.split_item_lines(order_requests(spark, folder))
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.order_status_transitions(read_table(spark, folder, "queue_messages"))

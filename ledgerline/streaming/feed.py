@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import parse_double, parse_int
+from ledgerline.operators.orders import status_events
 from ledgerline.sources.tables import MESSAGE_SCHEMA
 from ledgerline.streaming.common import latest_version, read_stream, run_until_caught_up, version_path
 
 TX_FEED = "tx-feed"
-ORDER_EVENTS = "order-events"
 # Late publishes run a few hours behind; duplicates of one seq are dropped within this delay.
 DEDUP_DELAY = "1 day"
 
@@ -103,21 +103,6 @@ def latest_result(spark: SparkSession, results: str) -> DataFrame:
     return spark.read.parquet(version_path(results, version))
 
 
-def status_events(messages: DataFrame) -> DataFrame:
-    """``status_changed`` events with an integer ``order_id`` and a string ``status``."""
-    v = F.try_parse_json(F.col("payload"))
-    oid = F.try_variant_get(v, "$.order_id", "variant")
-    status = F.try_variant_get(v, "$.status", "variant")
-    ok = (F.schema_of_variant(v).startswith("OBJECT")
-          & (F.try_variant_get(v, "$.event", "string") == "status_changed")
-          & F.schema_of_variant(oid).isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-          & (F.schema_of_variant(status) == "STRING"))
-    return (messages.filter(F.col("queue") == ORDER_EVENTS)
-            .select("seq", "published_at", F.when(ok, F.try_variant_get(oid, "$", "bigint")).alias("order_id"),
-                    F.try_variant_get(status, "$", "string").alias("status"), ok.alias("_ok"))
-            .filter(F.coalesce("_ok", F.lit(False))).drop("_ok"))
-
-
 def run_order_status(spark: SparkSession, source: str, out_root: str) -> DataFrame:
     """Keep the latest status per order from the order event queue.
 

@@ -29,6 +29,7 @@ CASES = [
     ("transaction_row_count", ops.TRANSACTION_ROW_COUNT_SQL, False),
     ("transaction_preview", ops.TRANSACTION_PREVIEW_SQL, True),
     ("receiver_risk_profile", ops.RECEIVER_RISK_PROFILE_SQL, False),
+    ("fraud_rate_by_hour_of_day", ops.FRAUD_RATE_BY_HOUR_OF_DAY_SQL, False),
 ]
 
 

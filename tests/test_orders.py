@@ -30,6 +30,7 @@ CASES = [
     ("revenue_by_status", ops.REVENUE_BY_STATUS_SQL, False),
     ("requests_per_hour", ops.REQUESTS_PER_HOUR_SQL, False),
     ("order_number_check", ops.ORDER_NUMBER_CHECK_SQL, False),
+    ("order_status_transitions", ops.ORDER_STATUS_TRANSITIONS_SQL, False),
 ]
 
 
@@ -100,3 +101,13 @@ def test_dashboard(spark, sf_mid):
 def test_split_item_lines_job(spark, sf_mid):
     rows = plans.split_item_lines(spark, sf_mid).collect()
     assert rows and all(all(n == n.strip() and n for n in r.item_names) for r in rows)
+
+
+def test_previous_in_group_across_partitions(spark):
+    from ledgerline.operators.ordered import previous_in_group
+    rows = [(1, s, f"v{s}") for s in range(1, 40)] + [(2, 5, "a"), (2, 7, "b"), (3, 1, "x")]
+    df = spark.createDataFrame(rows, "g bigint, s bigint, v string")
+    for parts in (1, 4, 9):
+        got = {(r.g, r.s): r.p for r in previous_in_group(df, "g", "s", "v", "p", partitions=parts).collect()}
+        assert got[(1, 1)] is None and got[(2, 5)] is None and got[(3, 1)] is None
+        assert all(got[(1, s)] == f"v{s - 1}" for s in range(2, 40)) and got[(2, 7)] == "a"
