@@ -182,9 +182,14 @@ SELECT status, count(*) AS order_count, sum(amount) AS revenue FROM shop_orders
 
 
 def requests_per_hour(requests: DataFrame) -> DataFrame:
-    """Write requests per (UTC hour, method), one per ``seq``."""
+    """Write requests per (UTC hour, method), one per ``seq``.
+
+    The hour is cut from epoch seconds, so it is the UTC hour whatever the
+    session time zone.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("received_at")) / 3600) * 3600)
     return (distinct_requests(requests)
-            .groupBy(F.date_trunc("hour", F.col("received_at")).alias("hour"), "method")
+            .groupBy(hour.alias("hour"), "method")
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
