@@ -99,6 +99,8 @@ def run_order_stream(spark: SparkSession, base_orders: DataFrame, source: str, o
 
     run_until_caught_up(stream.writeStream.foreachBatch(apply), os.path.join(out_root, "checkpoint"))
     latest = latest_version(spark, versions)
+    if latest is None:
+        return base_orders.select(*ORDER_COLUMNS)
     return spark.read.parquet(os.path.join(version_path(versions, latest), "snapshot")).select(*ORDER_COLUMNS)
 
 

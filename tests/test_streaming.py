@@ -116,3 +116,11 @@ def test_stream_order_job_equals_batch(spark, sf_small):
     cols = ["id", "order_number", "amount", "delivery_address", "status"]
     assert_same_rows(got.select(*cols, F.to_json("items").alias("items")),
                      want.select(*cols, F.to_json("items").alias("items")).toPandas())
+
+
+def test_stream_order_job_before_any_request(spark, sf_small):
+    base = order_ops.parse_order_snapshot(spark.read.parquet(f"{sf_small}/shop_orders.parquet"))
+    src = _scratch() + "/landing"
+    os.makedirs(src)
+    got = order_stream.run_order_stream(spark, base, src, _scratch())
+    assert got.count() == base.count()
