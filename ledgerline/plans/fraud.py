@@ -123,3 +123,7 @@ def receiver_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_rate_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
     return ops.fraud_rate_by_hour_of_day(payments(spark, folder))
+
+
+def sender_balance_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.sender_balance_breaks(payments(spark, folder))
