@@ -433,34 +433,51 @@ def filter_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
     return df.filter(cond)
 
 
-def sender_balance_breaks(tx: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Per sending account and day: how often a transaction's opening balance
-    differs from the closing balance of the sender's previous transaction.
+def balance_breaks(tx: DataFrame, account: str, opening: str, closing: str,
+                   tolerance: float = 0.01) -> DataFrame:
+    """Per account and day: how often a transaction's ``opening`` balance differs
+    from the ``closing`` balance of the account's previous transaction.
 
     The previous transaction comes from a range-partitioned lag over
-    (sender, ``tx_id``), so one sender with a third of all rows is still
+    (account, ``tx_id``), so one account with a third of all rows is still
     spread over many tasks. ``checked`` counts rows with both balances known;
     ``breaks`` those off by more than ``tolerance``; ``abs_drift`` sums the gaps.
     """
     from ledgerline.operators.ordered import previous_in_group
 
-    once = distinct_transactions(tx.select("tx_id", "step", "nameOrig", "oldbalanceOrg", "newbalanceOrig"))
-    paired = previous_in_group(once, "nameOrig", "tx_id", "newbalanceOrig", "_prev_close")
-    drift = F.col("oldbalanceOrg") - F.col("_prev_close")
+    once = distinct_transactions(tx.select("tx_id", "step", account, opening, closing))
+    paired = previous_in_group(once, account, "tx_id", closing, "_prev_close")
+    drift = F.col(opening) - F.col("_prev_close")
     day = (F.floor((F.col("step") - F.lit(1)) / F.lit(24)) + F.lit(1)).cast("int")
-    return (paired.select(F.col("nameOrig").alias("account"), day.alias("day"), drift.alias("_drift"))
+    return (paired.select(F.col(account).alias("account"), day.alias("day"), drift.alias("_drift"))
             .groupBy("account", "day")
             .agg(F.count(F.lit(1)).alias("transactions"), F.count("_drift").alias("checked"),
                  F.count(F.when(F.abs("_drift") > tolerance, 1)).alias("breaks"),
                  F.sum(F.abs("_drift")).alias("abs_drift")))
 
 
-SENDER_BALANCE_BREAKS_SQL = """
-WITH d AS (SELECT DISTINCT tx_id, step, nameOrig, oldbalanceOrg, newbalanceOrig FROM payments),
-p AS (SELECT *, lag(newbalanceOrig) OVER (PARTITION BY nameOrig ORDER BY tx_id) AS prev_close FROM d),
-q AS (SELECT nameOrig AS account, CAST(floor((step - 1) / 24) + 1 AS INTEGER) AS day,
-             oldbalanceOrg - prev_close AS drift FROM p)
+def sender_balance_breaks(tx: DataFrame) -> DataFrame:
+    """Balance continuity of sending accounts (``oldbalanceOrg`` after ``newbalanceOrig``)."""
+    return balance_breaks(tx, "nameOrig", "oldbalanceOrg", "newbalanceOrig")
+
+
+def receiver_balance_breaks(tx: DataFrame) -> DataFrame:
+    """Balance continuity of receiving accounts (``oldbalanceDest`` after ``newbalanceDest``)."""
+    return balance_breaks(tx, "nameDest", "oldbalanceDest", "newbalanceDest")
+
+
+def _balance_breaks_sql(account: str, opening: str, closing: str) -> str:
+    return f"""
+WITH d AS (SELECT DISTINCT tx_id, step, {account}, {opening}, {closing} FROM payments),
+p AS (SELECT *, lag({closing}) OVER (PARTITION BY {account} ORDER BY tx_id) AS prev_close FROM d),
+q AS (SELECT {account} AS account, CAST(floor((step - 1) / 24) + 1 AS INTEGER) AS day,
+             {opening} - prev_close AS drift FROM p)
 SELECT account, day, count(*) AS transactions, count(drift) AS checked,
        count(CASE WHEN abs(drift) > 0.01 THEN 1 END) AS breaks, sum(abs(drift)) AS abs_drift
 FROM q GROUP BY account, day
 """
+
+
+SENDER_BALANCE_BREAKS_SQL = _balance_breaks_sql("nameOrig", "oldbalanceOrg", "newbalanceOrig")
+RECEIVER_BALANCE_BREAKS_SQL = _balance_breaks_sql("nameDest", "oldbalanceDest", "newbalanceDest")
+

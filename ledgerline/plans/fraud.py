@@ -127,3 +127,7 @@ def fraud_rate_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def sender_balance_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return ops.sender_balance_breaks(payments(spark, folder))
+
+
+def receiver_balance_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.receiver_balance_breaks(payments(spark, folder))

@@ -31,6 +31,7 @@ CASES = [
     ("receiver_risk_profile", ops.RECEIVER_RISK_PROFILE_SQL, False),
     ("fraud_rate_by_hour_of_day", ops.FRAUD_RATE_BY_HOUR_OF_DAY_SQL, False),
     ("sender_balance_breaks", ops.SENDER_BALANCE_BREAKS_SQL, False),
+    ("receiver_balance_breaks", ops.RECEIVER_BALANCE_BREAKS_SQL, False),
 ]
 
 
