@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -30,6 +30,8 @@ from ledgerline.session import pin
 BANDS, BAND_ROWS = 45, 6
 BLOCK_CLASSES = 500
 SHINGLES_AT_ONCE = 4096
+#: Bits of the map that keeps texts without a family out of the comparison; Spark builds it in parts of 4 KB.
+SLOTS, BITMAP_BYTES = 1 << 24, 4096
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(0, 1 << 32, BANDS * BAND_ROWS, np.uint32) | np.uint32(1)
@@ -115,6 +117,64 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _proposed(banded: DataFrame) -> DataFrame:
+    """(a, b): each id with the smallest one that has the same band ``value``.
+
+    Sorting by value and id over ranges spreads the ids of a common value over many
+    tasks. Each task links the ids of a value to the first it reads; a value at the
+    edge of a range is reported too, and these few firsts are linked in the end.
+    """
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        value, first = None, None
+        for batch in batches:
+            values, ids = batch["value"].to_numpy(), batch["id"].to_numpy()
+            if not len(ids):
+                continue
+            starts = np.concatenate([[True], values[1:] != values[:-1]])
+            firsts = ids[np.maximum.accumulate(np.where(starts, np.arange(len(ids)), 0))]
+            if value is None:
+                yield pa.RecordBatch.from_pydict({"a": ids[:1], "b": ids[:1], "edge": values[:1]})
+            elif values[0] == value:
+                firsts[values == value] = first
+            value, first = values[-1], firsts[-1]
+            apart = ids != firsts
+            yield pa.RecordBatch.from_pydict({"a": ids[apart], "b": firsts[apart], "edge": pa.nulls(apart.sum(), pa.int64())})
+        if value is not None:
+            yield pa.RecordBatch.from_pydict({"a": [first], "b": [first], "edge": [value]},
+                                             schema=pa.schema([("a", pa.int64()), ("b", pa.int64()), ("edge", pa.int64())]))
+
+    tasks = int(banded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = banded.repartitionByRange(tasks, "value", "id").sortWithinPartitions("value", "id")
+    found = written(ranged.mapInArrow(linked, "a bigint, b bigint, edge bigint"), "proposed")
+    edges = found.where("edge is not null").select("a", "edge")
+    return found.where("edge is null").select("a", "b").union(
+        edges.join(edges.groupBy("edge").agg(F.min("a").alias("b")), "edge").select("a", "b"))
+
+
+def _among(rows: DataFrame) -> Column:
+    """Whether ``id`` may be in ``rows``: a bitmap of fixed size, so false alarms grow, not memory.
+
+    It keeps most texts out of the shuffle that brings families together.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(SLOTS))
+    slots = rows.select(slot.alias("slot"))
+    maps = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
+    bits = np.zeros(SLOTS // 8 + 2 * BITMAP_BYTES, np.uint8)
+    for part in maps:
+        bits[part["part"] * BITMAP_BYTES:(part["part"] + 1) * BITMAP_BYTES] = np.frombuffer(part["bits"], np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+    offset = BITMAP_BYTES * 8
+
+    @F.arrow_udf("boolean")
+    def marked(places: pa.Array) -> pa.Array:
+        place = places.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[place // 8] >> (place % 8) & 1).astype(bool))
+
+    return marked(F.bitmap_bucket_number(slot) * offset + F.bitmap_bit_position(slot))
+
+
 def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
 
@@ -198,17 +258,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     about = written(_described(df, key, text, shingle_words), "shingles")
     named = about.where("id is not null and content is not null")
     classes = named.groupBy("content").agg(F.min("id").alias("class"))
-    members = named.join(classes, "content").select("id", "class")
-
-    # of a class, the row with the smallest id speaks for it
-    leaders = named.join(classes.select(F.col("class").alias("id"), "content"), ["id", "content"]).select("id", "bands")
-    banded = leaders.select("id", F.posexplode("bands").alias("band", "value"))
-    firsts = banded.groupBy("band", "value").agg(F.min("id").alias("b"), F.max("id").alias("most")).where("b != most")
-    proposed = banded.join(firsts, ["band", "value"]).select(F.col("id").alias("a"), "b")
-    families = connected_components(proposed)
+    members = written(named.select("id", "content").join(classes, "content").select("id", "class"), "classes")
 
+    families = connected_components(_proposed(named.select("id", F.explode("bands").alias("value"))))
+    leaders = written(families.join(members.where("id = class").select("id").distinct(), "id"), "families")
     texts = df.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
-    links = _family_links(families, texts, shingle_words, similarity)
+    links = _family_links(leaders, texts.where(_among(leaders)), shingle_words, similarity)
     same = members.where("id != class").select(F.col("id").alias("a"), F.col("class").alias("b"))
     groups = connected_components(links.union(same))
     return (about.join(groups, "id", "left")
