@@ -19,10 +19,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.bpe import printable_bytes
+
 #: Bits between two running counts.
 BLOCK = 512
 CACHED_WORDS = 400_000
 TEXTS_AT_ONCE = 100
+LAST_LATIN = "\u024f"
 
 
 class WaveletMatrix:
@@ -129,6 +132,25 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.cache: dict[str, bytes] = {}
+        self.shown = {byte: char for char, byte in printable_bytes().items()}
+
+    def encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """(word, its token numbers as bytes).
+
+        Latin letters with closing punctuation go straight to the tokenizer's model, as
+        normalising changes only their case; all else takes the tokenizer's whole way.
+        """
+        model, others = self.tokenizer.model, []
+        for word in words:
+            letters = word.rstrip(".,;:!?")
+            lower = letters.lower()
+            if not letters or len(lower) != len(letters) or not letters.isalpha() or max(letters) > LAST_LATIN:
+                others.append(word)
+                continue
+            parts = [lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.shown), word[len(letters):]]
+            yield word, np.array([t.id for part in parts if part for t in model.tokenize(part)], np.uint32).tobytes()
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            yield word, np.array(found.ids, np.uint32).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
@@ -137,8 +159,7 @@ class WordEncoder:
         if len(self.cache) + len(new) > CACHED_WORDS:
             self.cache.clear()
             new = list(needed)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.cache[word] = np.array(found.ids, np.uint32).tobytes()
+        self.cache.update(self.encode_words(new))
         for words in split:
             yield np.frombuffer(b"".join(map(self.cache.__getitem__, words)), np.uint32)
 
