@@ -105,15 +105,31 @@ def _span_array(rows: list[list[tuple[str, int, int]]]) -> pa.Array:
 
 
 def _contexts_of(shared):
-    """A function giving each occurrence of the shared terms in a text with its context."""
+    """A function giving each shared term in a text with its context, once for each context of a task.
+
+    With a term goes the most contexts it may have and still disclose something. A
+    task that has seen more has settled the matter and reads on without that term,
+    so common words cost next to nothing.
+    """
 
     @F.arrow_udf("array<struct<term: string, context: bigint>>")
     def contexts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind, terms = pa.list_(pa.struct([("term", pa.string()), ("context", pa.int64())])), shared.value
+        kind = pa.list_(pa.struct([("term", pa.string()), ("context", pa.int64())]))
+        limits, seen = dict(shared.value), defaultdict(set)
         for texts in batches:
-            yield pa.array([[{"term": m[0].lower(), "context": _context(t, *m.span())}
-                             for m in WORD.finditer(t) if m[0].lower() in terms]
-                            for t in (value.as_py() or "" for value in texts)], kind)
+            rows = []
+            for value in texts:
+                text, row = value.as_py() or "", []
+                if limits and not limits.keys().isdisjoint({w.lower() for w in set(WORD.findall(text))}):
+                    for match in WORD.finditer(text):
+                        term = match[0].lower()
+                        if term in limits and (context := _context(text, *match.span())) not in seen[term]:
+                            seen[term].add(context)
+                            row.append({"term": term, "context": context})
+                            if len(seen[term]) > limits[term]:
+                                del limits[term], seen[term]
+                rows.append(row)
+            yield pa.array(rows, kind)
 
     return contexts
 
@@ -141,8 +157,8 @@ def disclosing_terms(df: DataFrame, text: str = "text", least_contexts: int = 3,
     together = written(together, "near-terms")
 
     totals = None
-    for block in row_blocks(together.select("term").distinct(), PAIRS_AT_ONCE):
-        shared = df.sparkSession.sparkContext.broadcast({row.term for row in block})
+    for block in row_blocks(together.groupBy("term").agg(F.max("near").alias("near")), PAIRS_AT_ONCE):
+        shared = df.sparkSession.sparkContext.broadcast({row.term: int(row.near / least_share) for row in block})
 
         part = (df.select(F.explode(_contexts_of(shared)(text)).alias("c")).select("c.*").distinct()
                 .groupBy("term").agg(F.count("*").alias("contexts")))
