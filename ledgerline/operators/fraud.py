@@ -106,13 +106,14 @@ FROM payments GROUP BY type
 def amount_outliers(tx: DataFrame, k: float = 3.0, limit: int | None = 50) -> DataFrame:
     """Rows whose amount exceeds the type mean by more than ``k`` population deviations.
 
-    The per-type statistics are one row per type; the join is left to the
-    planner, and adaptive execution turns it into a broadcast join once the
-    aggregated side is measured small, keeping a sort-merge join otherwise.
+    The per-type statistics are computed first, so the planner knows their size:
+    it broadcasts them when they are small, and transactions aren't shuffled.
     """
     stats = (tx.filter(F.col("type").isNotNull())
              .groupBy("type")
-             .agg(F.avg("amount").alias("_avg"), F.stddev_pop("amount").alias("_std")))
+             .agg(F.avg("amount").alias("_avg"), F.stddev_pop("amount").alias("_std"))
+             .persist())
+    stats.count()
     out = (tx.filter(F.col("type").isNotNull() & F.col("amount").isNotNull())
            .join(stats, "type")
            .filter(F.col("amount") > F.col("_avg") + F.lit(k) * F.col("_std"))
@@ -269,8 +270,9 @@ def transfer_then_cashout(tx: DataFrame, window: int = 24) -> DataFrame:
     The equi-join key is (account, amount), which spreads a hot receiving
     account over its many distinct amounts.
     """
-    once = distinct_transactions(tx.select("tx_id", "step", "type", "amount", "nameOrig",
-                                           "nameDest", "isFraud"))
+    moves = tx.filter(F.col("type").isin("TRANSFER", "CASH_OUT") & F.col("amount").isNotNull())
+    once = distinct_transactions(moves.select("tx_id", "step", "type", "amount", "nameOrig",
+                                              "nameDest", "isFraud"))
     t = once.filter((F.col("type") == "TRANSFER") & F.col("amount").isNotNull()).select(
         F.col("tx_id").alias("transfer_tx_id"), F.col("nameDest").alias("account"),
         F.col("amount"), F.col("step").alias("transfer_step"), F.col("isFraud").alias("_tf"))

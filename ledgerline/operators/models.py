@@ -64,10 +64,13 @@ def _scaled_logistic(features: list[str], label: str) -> Pipeline:
 
 def fraud_classifier(tx: DataFrame, last_train_step: int = FRAUD_TRAIN_LAST_STEP) -> DataFrame:
     """Train on hours up to ``last_train_step``, score every later transaction."""
-    rows = fraud_features(distinct_transactions(tx)).withColumn("_label", F.col("isFraud").cast("double"))
-    train = rows.filter(F.col("step") <= last_train_step)
+    def rows(part):
+        return fraud_features(distinct_transactions(tx.filter(part))).withColumn("_label", F.col("isFraud").cast("double"))
+
+    train = rows(F.col("step") <= last_train_step).persist()
     model = _scaled_logistic(FRAUD_FEATURES, "_label").fit(train)
-    scored = model.transform(rows.filter(F.col("step") > last_train_step))
+    train.unpersist()
+    scored = model.transform(rows(F.col("step") > last_train_step))
     return scored.select("tx_id", vector_to_array("probability")[1].alias("fraud_score"))
 
 

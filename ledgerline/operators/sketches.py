@@ -1,7 +1,7 @@
 """Approximate aggregates with bounded memory: distinct counts, quantiles and
 heavy hitters.
 
-``approx_count_distinct`` (HyperLogLog++) and ``percentile_approx`` (a
+``hll_sketch_agg`` (HyperLogLog) and ``percentile_approx`` (a
 mergeable quantile summary) are Spark built-ins with partial aggregation.
 
 Heavy receivers use Misra-Gries summaries: each partition keeps at most
@@ -24,14 +24,16 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import pin
 
-# Relative standard error of the distinct-count sketch (1%).
-DISTINCT_RSD = 0.01
+# Registers of the distinct-count sketch as a power of two: a standard error of about 0.8 %.
+DISTINCT_LG_REGISTERS = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_senders(tx: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct senders per receiving account."""
-    return tx.groupBy("nameDest").agg(F.approx_count_distinct("nameOrig", rsd).cast("bigint").alias("est_senders"))
+def approx_distinct_senders(tx: DataFrame, lg_registers: int = DISTINCT_LG_REGISTERS) -> DataFrame:
+    """Estimated distinct senders per receiving account; accounts with few senders keep small sketches."""
+    sketch = F.hll_sketch_agg("nameOrig", lg_registers)
+    return tx.groupBy("nameDest").agg(
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("est_senders"))
 
 
 def approx_amount_quantiles_by_type(tx: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -29,21 +29,13 @@ def credit_report(spark: SparkSession, folder: str) -> DataFrame:
     return report_with_json(report, work_path(spark, "credit_report_json"))
 
 
-def generated_portfolio_size(spark: SparkSession, folder: str) -> int:
-    """Portfolio size for a generated report: the endpoint's 100,000 clients, or
-    the stored portfolio's size when that is larger."""
-    stored = clients(spark, folder).count()
-    return max(REPORT_PORTFOLIO_SIZE, stored)
-
-
-def generate_credit_clients(spark: SparkSession, folder: str) -> DataFrame:
-    layout = clients(spark, folder).columns
-    return ops.generate_credit_clients(spark, generated_portfolio_size(spark, folder)).select(*layout)
+def generate_credit_clients(spark: SparkSession, folder: str, n: int = REPORT_PORTFOLIO_SIZE) -> DataFrame:
+    """``n`` random clients in the stored portfolio's column layout."""
+    return ops.generate_credit_clients(spark, n).select(*clients(spark, folder).columns)
 
 
 def credit_report_generated(spark: SparkSession, folder: str) -> DataFrame:
-    generated = ops.generate_credit_clients(spark, generated_portfolio_size(spark, folder))
-    report = ops.credit_report(generated).cache()
+    report = ops.credit_report(generate_credit_clients(spark, folder)).cache()
     return report_with_json(report, work_path(spark, "credit_report_generated_json"))
 
 

@@ -60,7 +60,7 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:
     Meant for report-sized results (one row per hour, per type); large tables
     should be written with ``write_partitioned``.
     """
-    (df.orderBy(*order_by).coalesce(1).write.mode("overwrite")
+    (df.repartition(1).sortWithinPartitions(*order_by).write.mode("overwrite")
      .option("header", True).option("escape", '"').csv(path))
 
 

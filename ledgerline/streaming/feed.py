@@ -3,7 +3,8 @@
 The feed is the ``tx-feed`` queue: each payload is one comma-separated
 transaction in landing-file column order. The counters are streaming
 aggregations whose state lives in the checkpoint, so a restart resumes the
-counts without counting a message twice. Each micro-batch writes the full,
+counts without counting a message twice; no message is ever too late to count.
+Each micro-batch writes the full,
 small result table (one row per hour, per type, or one row) into a new
 version folder, so a re-run batch rewrites its own version and readers always
 see a complete table.
@@ -26,8 +27,6 @@ from ledgerline.sources.tables import MESSAGE_SCHEMA
 from ledgerline.streaming.common import latest_version, read_stream, run_until_caught_up, version_path
 
 TX_FEED = "tx-feed"
-# Late publishes run a few hours behind; duplicates of one seq are dropped within this delay.
-DEDUP_DELAY = "1 day"
 
 
 def feed_cells(messages: DataFrame) -> DataFrame:
@@ -43,10 +42,6 @@ def feed_cells(messages: DataFrame) -> DataFrame:
         parse_int(cell(9)).alias("isFraud"), parse_int(cell(10)).alias("isFlaggedFraud"))
 
 
-def _once(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("published_at", DEDUP_DELAY).dropDuplicatesWithinWatermark(["seq"])
-
-
 def frauds_per_step(feed: DataFrame) -> DataFrame:
     return (feed.filter((F.col("isFraud") == 1) & F.col("step").isNotNull())
             .groupBy("step").agg(F.count(F.lit(1)).alias("frauds_per_step")))
@@ -85,7 +80,7 @@ def run_feed_counter(spark: SparkSession, source: str, counter: str, out_root: s
     complete result is returned.
     """
     aggregate = FEED_COUNTERS[counter]
-    stream = _once(feed_cells(read_stream(spark, source, MESSAGE_SCHEMA)))
+    stream = feed_cells(read_stream(spark, source, MESSAGE_SCHEMA))
     results = os.path.join(out_root, "results")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -110,7 +105,7 @@ def run_order_status(spark: SparkSession, source: str, out_root: str) -> DataFra
     event changed (update mode); they replace those orders' rows of the
     previous version.
     """
-    stream = status_events(_once(read_stream(spark, source, MESSAGE_SCHEMA)))
+    stream = status_events(read_stream(spark, source, MESSAGE_SCHEMA))
     latest = stream.groupBy("order_id").agg(F.max(F.struct("seq", "status")).alias("_last"))
     results = os.path.join(out_root, "results")
 
