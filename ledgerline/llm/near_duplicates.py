@@ -103,14 +103,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = pin(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct())
     state = _state(links)
     while True:
-        both = links.union(links.select("b", "a"))
+        both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a and b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.distinct()
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .union(least).distinct())
-        links = pin(small)
+        # the link to the smallest neighbour stays, the other neighbours are linked to it too
+        small = large.join(least, "a").select(F.when(F.expr("b = m"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                                              F.col("m").alias("b"))
+        links = pin(small.distinct())
         if (now := _state(links)) == state:
             return (links.select(F.col("a").alias("id"), F.col("b").alias("component"))
                     .union(links.select("b", "b").distinct()))
