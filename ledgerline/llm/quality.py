@@ -23,21 +23,32 @@ from ledgerline.llm.shared import bounded_sample
 
 BUCKETS = 1 << 18
 SYMBOLS = re.compile(r"[^\w\s]+")
-CACHED_STARTS = 500_000
+WORD_ENDS = re.compile(r"\A[\W_]+|[\W_]+\Z")
+CACHED_WORDS = 500_000
 
 
-def text_features(text: str, cache: dict[str, int]) -> list[int]:
-    """Distinct hashed features: word starts, runs of symbols, and the share of repeated neighbours."""
+def _bucket(feature: str) -> int:
+    return zlib.crc32(feature.encode()) % BUCKETS
+
+
+def text_features(text: str, cache: dict[str, tuple[int, int]]) -> list[int]:
+    """Distinct hashed features: words and their starts, runs of symbols, and the share of repeated neighbours.
+
+    A start joins the forms of a word; the whole word, without symbols at its ends,
+    tells it from others that start alike.
+    """
     words = text.lower().split()
-    found = {word[:5] for word in words}
-    found.update(SYMBOLS.findall(text))
     repeats = sum(map(eq, words, words[1:]))
-    found.add(f" repeats {10 * repeats // max(1, len(words))}")
-    if len(cache) > CACHED_STARTS:
+    found = {_bucket(run) for run in set(SYMBOLS.findall(text))}
+    found.add(_bucket(f" repeats {10 * repeats // max(1, len(words))}"))
+    if len(cache) > CACHED_WORDS:
         cache.clear()
-    for word in found.difference(cache):
-        cache[word] = zlib.crc32(word.encode()) % BUCKETS
-    return list({cache[word] for word in found})
+    distinct = set(words)
+    for word in distinct.difference(cache):
+        cache[word] = _bucket(word[:5]), _bucket(f" word {WORD_ENDS.sub('', word)}")
+    for word in distinct:
+        found.update(cache[word])
+    return list(found)
 
 
 @dataclass(frozen=True)
@@ -56,37 +67,55 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def evidence(index: np.ndarray, grades: np.ndarray, reached: list[float]) -> np.ndarray:
+    """How much each feature tells, at least, about reaching some grade; 0 for what may be chance.
+
+    ``index`` has the features of all texts and ``grades`` the grade of each one's text.
+    For each grade it is the log odds ratio between texts with the feature and all
+    texts, less two standard errors.
+    """
+    total, most = np.bincount(index, minlength=BUCKETS), np.zeros(BUCKETS)
+    for k, share in enumerate(reached):
+        above = np.bincount(index[grades > k], minlength=BUCKETS)
+        with_it, without = above + share, total - above + 1 - share
+        ratio = np.log(with_it / without) - np.log(share / (1 - share))
+        most = np.maximum(most, np.abs(ratio) - 2 * np.sqrt(1 / with_it + 1 / without))
+    return most
+
+
 def fit_grades(features: list[np.ndarray], grades: np.ndarray, levels: int, least_texts: int = 5,
                penalty: float = 1e-3, steps: int = 200, rate: float = 0.05) -> GradeModel:
     """Maximum likelihood with an L2 penalty, by Adam over all rated texts.
 
-    Features that fewer than ``least_texts`` texts have keep weight 0. Without any
-    rated text nothing counts against a text: every grade is certain to be reached.
+    Features count by their evidence, so that the few words that tell a grade aren't
+    lost among the many that all texts share. Those that tell nothing, or that fewer
+    than ``least_texts`` texts have, keep weight 0. Without any rated text nothing counts against a text: every grade is certain to be reached.
     """
     if not len(grades):
         return GradeModel(np.zeros(BUCKETS, np.float32), np.full(levels - 1, -30.0))
     sizes = [len(f) for f in features]
     index, text = np.concatenate(features).astype(np.int64), np.repeat(np.arange(len(sizes)), sizes)
-    common = np.bincount(index, minlength=BUCKETS)[index] >= least_texts
-    known, index = np.unique(index[common], return_inverse=True)
-    text, n, size = text[common], len(grades), len(known)
     reached = [(grades > k).mean().clip(0.01, 0.99) for k in range(levels - 1)]
+    scale = np.where(np.bincount(index, minlength=BUCKETS) >= least_texts, evidence(index, grades[text], reached), 0.0)
+    telling = scale[index] > 0
+    known, index = np.unique(index[telling], return_inverse=True)
+    text, scale, n, size = text[telling], scale[known], len(grades), len(known)
     values = np.concatenate([np.zeros(size), -np.log(np.array(reached) / (1 - np.array(reached)))])
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         weights, cuts = values[:size], np.concatenate([[-60.0], values[size:], [60.0]])
-        scores = np.bincount(text, weights[index], n)
+        scores = np.bincount(text, (scale * weights)[index], n)
         upper, lower = sigmoid(cuts[grades + 1] - scores), sigmoid(cuts[grades] - scores)
         likelihood = np.maximum(upper - lower, 1e-9)
         up, down = upper * (1 - upper) / likelihood, lower * (1 - lower) / likelihood
-        slope = np.bincount(index, ((up - down) / n)[text], size) + penalty * weights
+        slope = scale * np.bincount(index, ((up - down) / n)[text], size) + penalty * weights
         cut_slope = [(down[grades == k + 1].sum() - up[grades == k].sum()) / n for k in range(levels - 1)]
         slope = np.concatenate([slope, cut_slope])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
         values -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
         values[size:] = np.sort(values[size:])
     weights = np.zeros(BUCKETS, np.float32)
-    weights[known] = values[:size]
+    weights[known] = scale * values[:size]
     return GradeModel(weights, values[size:])
 
 
@@ -104,7 +133,7 @@ def train_grades(documents: DataFrame, ratings: DataFrame, levels: int, key: str
 
     @F.arrow_udf("array<int>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache: dict[str, int] = {}
+        cache: dict[str, tuple[int, int]] = {}
         for batch in batches:
             yield pa.array([text_features(t.as_py(), cache) for t in batch], pa.list_(pa.int32()))
 

@@ -135,6 +135,27 @@ def test_quality_grades_of_held_out_texts(spark, odd):
     assert not any(r.kept for r in quality.grade(odd.where("doc_id < 4"), model).collect())
 
 
+def test_quality_grades_tell_words_that_start_alike(spark):
+    generator = random.Random(6)
+    words = ["stammgift", "(stammgift),", "stammbaum", "stammbaum."]
+    rows = [(i, f"{_sentence(generator, 20)} {words[i % 4]} {_sentence(generator, 20)}", i % 4 // 2) for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, rating int")
+    model = quality.train_grades(df.drop("rating"), df.where("doc_id < 200").select("doc_id", "rating"), levels=2)
+    graded = quality.grade(df.where("doc_id >= 200"), model).collect()
+    assert sum(r.kept == (r.rating == 1) for r in graded) >= 0.95 * len(graded)
+
+
+def test_grades_by_few_words_among_many():
+    random_features = np.random.default_rng(7)
+    grades = np.arange(2000) % 10 // 9
+    texts = [np.unique(np.append(random_features.integers(0, 3000, 300), 5000 + random_features.integers(0, 20) if g else 4000))
+             for g in grades]
+    model = quality.fit_grades(texts[:1000], grades[:1000], levels=2)
+    scores = np.array([model.weights[t].sum() for t in texts[1000:]])
+    reached = model.above(scores)[:, 0] >= 0.5
+    assert (reached == grades[1000:]).mean() >= 0.95
+
+
 def test_statistics_and_outliers(spark):
     generator = random.Random(5)
     rows = [(i, _sentence(generator, 30 + i % 20), "en", None) for i in range(150)]
