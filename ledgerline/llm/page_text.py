@@ -24,6 +24,8 @@ INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head noscript script style svg template textarea title select object iframe math canvas".split())
+#: What a head can have in it; anything else ends it, as its end tag may be left out.
+HEAD_PARTS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Elements that end an open one of the same group when they start.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
 PLAIN = frozenset("html body div p h1 h2 h3 h4 h5 h6 ul ol li blockquote table tbody tr td".split())
@@ -45,7 +47,7 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
+        self.open: list[tuple[str, tuple[str, ...], bool]] = []
         self.blocks: list[tuple[list[str], str, int]] = []
         self.parts: list[str] = []
         self.linked = self.unseen = 0
@@ -53,11 +55,17 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            around = [name for tag, names in self.open if tag not in INLINE for name in (tag, *names)]
+            around = [name for tag, names, _ in self.open if tag not in INLINE for name in (tag, *names)]
             self.blocks.append((around, text, self.linked))
         self.parts, self.linked = [], 0
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close_to(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS:
+            self.end_head()
         if tag in INLINE:
             self.parts.append(" " if tag == "br" else "")
         else:
@@ -71,27 +79,29 @@ class _Blocks(HTMLParser):
         if tag not in VOID:
             named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
             hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-            self.open.append((tag, tuple(NAME_WORD.findall(named)) + ("hidden",) * hidden))
-            self.unseen += tag in UNSEEN or hidden
+            unseen = tag in UNSEEN or hidden
+            self.open.append((tag, tuple(NAME_WORD.findall(named)) + ("hidden",) * hidden, unseen))
+            self.unseen += unseen
 
     def close_to(self, place: int) -> None:
-        for tag, names in self.open[place:]:
-            self.unseen -= tag in UNSEEN or names[-1:] == ("hidden",)
+        self.unseen -= sum(unseen for _, _, unseen in self.open[place:])
         del self.open[place:]
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                if any(name not in INLINE for name, _ in self.open[i:]):
+                if any(name not in INLINE for name, _, _ in self.open[i:]):
                     self.end_block()
                 return self.close_to(i)
         if tag not in INLINE:
             self.end_block()
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.unseen:
             self.parts.append(data)
-            if any(tag == "a" for tag, _ in self.open[-4:]):
+            if any(tag == "a" for tag, _, _ in self.open[-4:]):
                 self.linked += len(data)
 
 

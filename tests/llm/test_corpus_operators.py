@@ -111,6 +111,17 @@ def test_main_text_of_varied_pages(spark):
     assert texts[:3] == ["Title\n\nFirst & long enough to be read, by all.\n\nSecond one.", "", ""]
 
 
+@pytest.mark.parametrize("html, texts", [
+    ("<p>One<p class='visually-hidden'>Two</p><div id=overflow-hidden>Three</div><p>Four", ["One", "Two", "Three", "Four"]),
+    ("<div hidden><p class=hidden>No</p>No</div><p>Yes", ["Yes"]),
+    ("<html><head><meta charset=utf-8><title>No</title><style>p {}</style><body><p>Yes", ["Yes"]),
+    ("<head><title>No</title><span>Yes</span>", ["Yes"]),
+    ("<head><title>No</title>\n Yes</head><p>Too", ["Yes", "Too"]),
+])
+def test_blocks_of_pages_with_hidden_names_and_open_heads(html, texts):
+    assert [text for _, text, _ in page_text.page_blocks(html)] == texts
+
+
 def test_languages_of_held_out_texts(spark):
     generator = random.Random(2)
     letters = {"aa": "abcdeo", "bb": "nopqro", "cc": "uvwxyo"}
