@@ -16,12 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import row_blocks
-
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
-#: Benchmark items that one pass over the documents searches for.
-ITEMS_AT_ONCE = 50_000
+#: Benchmark items, and characters in them, that one search holds at most.
+ITEMS_AT_ONCE, CHARACTERS_AT_ONCE = 50_000, 64_000_000
 
 
 def folded_words(text: str | None) -> list[bytes]:
@@ -69,6 +67,21 @@ def searches(items: list[tuple[int, str | None]], window: int) -> list[WuManber]
     return [WuManber(length, found) for length, found in sorted(passages.items())]
 
 
+def item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The (id, text) rows of ``items`` in bounded blocks, fetched as they are asked for; without rows, one empty block.
+
+    Only an item that is longer than the bound by itself makes a larger block.
+    """
+    block, size = [], 0
+    for item, text in items.toLocalIterator():
+        if block and (len(block) == ITEMS_AT_ONCE or size + len(text) > CHARACTERS_AT_ONCE):
+            yield block
+            block, size = [], 0
+        block.append((item, text))
+        size += len(text)
+    yield block
+
+
 def _search(shared, window: int):
     """A function giving a text's word count, hit word positions and found items."""
 
@@ -108,8 +121,8 @@ def find_passages(df: DataFrame, benchmark: DataFrame, text: str = "text", item:
     out = df.withColumn("hit_words", F.array().cast("array<int>")).withColumn("hit_items", F.array().cast("array<bigint>"))
     out = out.withColumn("n_words", F.lit(0))
     rows = benchmark.where(F.col(item).isNotNull() & F.col(item_text).isNotNull()).select(item, item_text).distinct()
-    for block in [*row_blocks(rows, ITEMS_AT_ONCE)] or [[]]:
-        shared = df.sparkSession.sparkContext.broadcast([tuple(row) for row in block])
+    for block in item_blocks(rows):
+        shared = df.sparkSession.sparkContext.broadcast(block)
         out = (out.withColumn("hit_new", _search(shared, window)(text))
                .withColumn("n_words", F.col("hit_new.n_words"))
                .withColumn("hit_words", F.array_sort(F.array_union("hit_words", "hit_new.words")))

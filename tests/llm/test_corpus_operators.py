@@ -93,6 +93,15 @@ def test_benchmark_passages(spark, odd):
     assert decontamination.find_passages(texts, items.limit(0)).where("contaminated").count() == 0
 
 
+def test_benchmark_items_in_blocks_of_bounded_text(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "CHARACTERS_AT_ONCE", 25)
+    items = spark.createDataFrame([(i, f"item {i} abc") for i in range(5)] + [(5, "long " * 9)], "item_id long, text string")
+    assert [len(block) for block in decontamination.item_blocks(items.coalesce(1))] == [2, 2, 1, 1]
+    texts = spark.createDataFrame([(1, "An item 0 abc, item 4 abc"), (2, "item 9 abc")], "doc_id long, text string")
+    found = {r.doc_id: (r.hit_words, r.hit_items) for r in decontamination.find_passages(texts, items).collect()}
+    assert found == {1: ([1, 2, 3, 4, 5, 6], [0, 4]), 2: ([], [])}
+
+
 def test_url_rules_and_wildcards(spark):
     urls = [("https://A.example.com/en/1?x", "example.com/en/", "block"), ("http://www.example.com/en/", "www.example.com/en/", "allow"),
             ("http://big-casino.example.org", None, "block"), ("http://fine.org/x.example.com/en/", None, "allow"),
