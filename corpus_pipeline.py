@@ -21,12 +21,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return quality.grade(docs, model).where("kept").select(docs.columns)
 
 
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text_key``, a whole number for each id and text.
+
+    It is the id itself, but where different texts share an id, all but one of them
+    get a large number made from both.
+    """
+    content = F.xxhash64("text")
+    texts = docs.groupBy("doc_id").agg(F.min(content).alias("first_text"), F.max(content).alias("last_text"))
+    shared = written(texts.where("first_text != last_text").select("doc_id", "first_text"), "shared-ids")
+    large = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return (docs.join(shared, "doc_id", "left")
+            .withColumn("text_key", F.when(F.col("first_text") != content, large).otherwise(F.col("doc_id")))
+            .drop("first_text"))
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id; repeated rows of it count once."""
-    groups = near_duplicates.near_duplicates(docs)
-    dropped = groups.where("not kept").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id is null"))
+    """One document of each near-duplicate group, the one with the smallest id; repeated rows of it count once.
+
+    Different texts with the same id are judged separately; of these, all but one come after all other ids.
+    """
+    named = with_text_key(docs.where("doc_id is not null"))
+    groups = near_duplicates.near_duplicates(named, key="text_key")
+    dropped = groups.where("not kept").select("text_key").distinct()
+    kept = named.join(dropped, "text_key", "left_anti").dropDuplicates(["text_key"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

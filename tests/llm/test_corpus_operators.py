@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerline.llm import (bpe, decontamination, jobs, languages, near_duplicates, page_text, quality, quality_rules,
                             token_files, url_filter)
 
@@ -82,6 +83,16 @@ def test_near_duplicates_equal_brute_force(spark):
             assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_different_texts_with_one_id_are_kept(spark):
+    generator = random.Random(8)
+    a, b, c, d = (_sentence(generator, 40) for _ in range(4))
+    rows = [(1, a), (1, a), (1, b), (1, c), (2, d), (3, d), (4, b), (None, a), (None, a)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in corpus_pipeline.keep_distinct(spark, df, "").collect()]
+    assert sorted(text for _, text in kept) == sorted([a, b, c, d, a, a])
+    assert set(kept) <= set(rows) and (2, d) in kept
+
+
 def test_benchmark_passages(spark, odd):
     passage = "one two three four five six seven eight nine ten eleven"
     items = spark.createDataFrame([(7, passage), (7, passage), (8, "Short one!"), (9, None), (10, "...")], "item_id long, text string")
