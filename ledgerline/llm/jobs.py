@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from ledgerline.llm import (bpe, decontamination, languages, near_duplicates, page_text, personal_data, quality, quality_rules,
-                            token_files, url_filter)
+                            resampling, source_divergence, token_counts, token_files, url_filter)
 from ledgerline.llm.shared import read_table
 from ledgerline.session import work_path
 
@@ -122,3 +122,21 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), path, end_id=2)
     return token_files.read_token_files(spark, path).select(
         F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), _checksum("ids").alias("ids_crc32"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from one another, and the terms that set each apart."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Length of each document in bytes and in BPE tokens, and whether it exceeds a context of 1,024 tokens."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    counts = token_counts.count_tokens(documents, vocabulary("byte_bpe_50k.json"))
+    return counts.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens",
+                         (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), percent=10, seed=2024)
