@@ -1,10 +1,10 @@
 """How the words of each source differ from those of other sources in the same language.
 
-Terms are counted under 64-bit digests, so that only numbers travel when counts are
-brought together. The strings stay in the files of the first step. They are read again
-for the terms that occur in enough documents: where the smallest and the largest string
-of a digest differ, several terms share it, and these are counted again one by one. The
-strings are joined to the result for the terms that it lists.
+Terms are counted under 64-bit digests, so that only numbers travel when the terms in
+enough documents are looked for. Strings are fetched in a second reading of the texts,
+for these terms alone: where the smallest and the largest string of a digest differ,
+several terms share it, and each is counted on its own. The strings are joined to the
+result for the terms that it lists.
 
 All arithmetic is exact: shares are whole billionths, rounded down after division of
 decimals. Null texts, languages and sources count as empty strings; repeated rows count
@@ -18,42 +18,84 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shared import written
 from ledgerline.llm.words import LETTERS, find_words, text_slices
 
-#: What tells terms apart; see frequent_terms for ``split``.
+#: What tells terms apart. ``split`` is empty, or the term itself where several share a digest.
 TERM_KEY = ["lang", "digest", "split"]
+#: Size of the table of frequent digests that sorts out most other words before any join: 8 MB at any scale.
+FILTER_BITS = 1 << 26
 
 
-def counted_terms(documents: DataFrame) -> DataFrame:
-    """(lang, source, term, occurrences, documents): counts of parts of each task's texts, to be added up."""
+def digests(terms: pa.Array) -> np.ndarray:
+    """A 64-bit digest of each binary value."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, terms.to_pylist()), np.uint64, len(terms)).view(np.int64)
+
+
+def _counted(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different keys, the sum of their amounts, and how often each occurs."""
+    found, place, times = np.unique(keys, return_inverse=True, return_counts=True)
+    total = np.zeros(len(found), np.int64)
+    np.add.at(total, place, amounts)
+    return found, total, times
+
+
+def frequent_digests(texts: DataFrame, min_documents: int, digest: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """(lang, digest) of terms in at least ``min_documents`` documents of a language."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                owners, numbers, different = find_words(part["text"], LETTERS)
+                size, langs = max(len(different), 1), part["lang"].dictionary_encode()
+                in_text = np.unique(owners * size + numbers)
+                lang_of = langs.indices.to_numpy().astype(np.int64)
+                found, documents = np.unique(lang_of[in_text // size] * size + in_text % size, return_counts=True)
+                yield pa.record_batch({"lang": langs.dictionary.take(pa.array(found // size)),
+                                       "digest": digest(different)[found % size], "documents": documents})
+
+    return (texts.select("lang", "text").mapInArrow(counted, "lang string, digest long, documents long")
+            .groupBy("lang", "digest").agg(F.sum("documents").alias("documents"))
+            .where(F.col("documents") >= min_documents).select("lang", "digest"))
+
+
+def digest_filter(frequent: DataFrame) -> np.ndarray:
+    """One bit for each remainder of a digest, set where a frequent digest has it; the lowest bit of a byte comes first."""
+    bit = F.pmod("digest", F.lit(FILTER_BITS))
+    words = (frequent.groupBy(F.shiftright(bit, 6).alias("place"))
+             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits"))).toArrow()
+    table = np.zeros(FILTER_BITS // 64, "<i8")
+    table[words["place"].to_numpy()] = words["bits"].to_numpy()
+    return table.view(np.uint8)
+
+
+def counted_terms(texts: DataFrame, frequent: DataFrame, digest: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """(lang, source, digest, term, occurrences, documents) of frequent digests: counts of parts of each task, to be added up."""
+    wanted = texts.sparkSession.sparkContext.broadcast(digest_filter(frequent))
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 owners, numbers, different = find_words(part["text"], LETTERS)
-                size = max(len(different), 1)
-                in_text, occurrences = np.unique(owners * size + numbers, return_counts=True)
+                number = digest(different)
+                bit = number % FILTER_BITS
+                frequent_here = (wanted.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
+                chosen, size = frequent_here[numbers], max(len(different), 1)
+                in_text, occurrences = np.unique(owners[chosen] * size + numbers[chosen], return_counts=True)
                 langs, sources = part["lang"].dictionary_encode(), part["source"].dictionary_encode()
                 group_of = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
-                in_group, place, texts = np.unique(group_of[in_text // size] * size + in_text % size,
-                                                   return_inverse=True, return_counts=True)
-                total = np.zeros(len(in_group), np.int64)
-                np.add.at(total, place, occurrences)
-                lang, source = np.divmod(in_group // size, len(sources.dictionary))
+                found, total, documents = _counted(group_of[in_text // size] * size + in_text % size, occurrences)
+                (lang, source), term = np.divmod(found // size, len(sources.dictionary)), found % size
                 yield pa.record_batch({"lang": langs.dictionary.take(pa.array(lang)),
-                                       "source": sources.dictionary.take(pa.array(source)),
-                                       "term": different.take(pa.array(in_group % size)).cast(pa.string()),
-                                       "occurrences": total, "documents": texts})
-
-    texts = documents.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")])
-    return texts.mapInArrow(counted, "lang string, source string, term string, occurrences long, documents long")
+                                       "source": sources.dictionary.take(pa.array(source)), "digest": number[term],
+                                       "term": different.take(pa.array(term)).cast(pa.string()),
+                                       "occurrences": total, "documents": documents})
 
-
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("occurrences", "documents")]
+    found = texts.mapInArrow(counted, "lang string, source string, digest long, term string, occurrences long, documents long")
+    return found.join(frequent, ["lang", "digest"], "left_semi")
 
 
 def _share(occurrences: Column, all_occurrences: Column, terms: Column) -> Column:
@@ -70,29 +112,19 @@ def _distance(p: Column, q: Column) -> Column:
 def frequent_terms(parts: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
     """The terms in at least ``min_documents`` documents of a language, and their counts by source.
 
-    ``parts`` has the columns of :func:`counted_terms` and ``digest``. Terms are
-    (lang, digest, split, term, occurrences); counts are (lang, source, digest, split,
-    occurrences). ``split`` is empty, or the term itself where several share a digest.
+    Terms are (lang, digest, split, term, occurrences), counts are (lang, source,
+    digest, split, occurrences).
     """
-    by_source = written(parts.groupBy("lang", "source", "digest").agg(*_sums()), "term-digests")
-    frequent = by_source.groupBy("lang", "digest").agg(*_sums()).where(F.col("documents") >= min_documents)
-    strings = parts.join(frequent, ["lang", "digest"], "left_semi").groupBy("lang", "digest").agg(
-        F.min("term").alias("term"), F.max("term").alias("last_term"))
-    named = written(frequent.join(strings, ["lang", "digest"]), "frequent-terms")
-    shared = named.where("term != last_term").select("lang", "digest")
-    apart = written(parts.join(shared, ["lang", "digest"], "left_semi").groupBy("lang", "source", "digest", "term").agg(*_sums()),
-                    "terms-apart")
-    apart_terms = (apart.groupBy("lang", "digest", "term").agg(*_sums()).where(F.col("documents") >= min_documents)
-                   .withColumn("split", F.col("term")))
-    names = ["lang", "digest", "split", "term", "occurrences"]
-    terms = (named.where("term = last_term").withColumn("split", F.lit("")).select(names)
-             .union(apart_terms.select(names)))
-    whole = named.where("term = last_term").select("lang", "digest")
-    counts = (by_source.join(whole, ["lang", "digest"], "left_semi").withColumn("split", F.lit(""))
-              .select("lang", "source", "digest", "split", "occurrences")
-              .union(apart.join(apart_terms.select("lang", "digest", "term"), ["lang", "digest", "term"], "left_semi")
-                     .select("lang", "source", "digest", "term", "occurrences")))
-    return terms, counts
+    shared = (parts.groupBy("lang", "digest").agg(F.min("term").alias("first"), F.max("term").alias("last"))
+              .where("first != last").select("lang", "digest", F.lit(True).alias("shared")))
+    apart = (parts.join(written(shared, "shared-digests"), ["lang", "digest"], "left")
+             .withColumn("split", F.when(F.col("shared"), F.col("term")).otherwise("")))
+    by_source = written(apart.groupBy("source", *TERM_KEY).agg(
+        F.min("term").alias("term"), F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")), "terms-by-source")
+    terms = written(by_source.groupBy(*TERM_KEY).agg(
+        F.min("term").alias("term"), F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
+        .where(F.col("documents") >= min_documents).drop("documents"), "terms")
+    return terms, by_source.join(terms, TERM_KEY, "left_semi").select("source", *TERM_KEY, "occurrences")
 
 
 def source_distances(groups: DataFrame, counts: DataFrame) -> DataFrame:
@@ -150,19 +182,20 @@ def typical_terms(groups: DataFrame, terms: DataFrame, counts: DataFrame, top: i
 
 
 def source_divergence(documents: DataFrame, min_documents: int = 10, top: int = 10,
-                      digest: Callable[[Column], Column] = F.xxhash64) -> DataFrame:
+                      digest: Callable[[pa.Array], np.ndarray] = digests) -> DataFrame:
     """``lang``, ``source``, ``part``, ``item``, ``value`` and ``rank`` for each language and source of ``documents``.
 
     Rows of part ``pair`` name each other source of the language with its distance, the
     furthest first. Rows of part ``term`` name the ``top`` terms that set the source
     apart from its language. Of equal values the smaller item comes first.
     """
-    parts = written(counted_terms(documents).withColumn("digest", digest(F.col("term"))), "term-parts")
-    terms, counts = frequent_terms(parts, min_documents)
-    terms, counts = written(terms, "terms"), written(counts, "term-counts")
-    found = documents.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source")]).distinct()
+    texts = documents.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")])
+    frequent = written(frequent_digests(texts, min_documents, digest), "frequent-digests")
+    terms, counts = frequent_terms(written(counted_terms(texts, frequent, digest), "term-parts"), min_documents)
+    counts = written(counts, "term-counts")
     groups = written(
-        found.join(counts.groupBy("lang", "source").agg(F.sum("occurrences").alias("all_occurrences")), ["lang", "source"], "left")
+        texts.select("lang", "source").distinct()
+        .join(counts.groupBy("lang", "source").agg(F.sum("occurrences").alias("all_occurrences")), ["lang", "source"], "left")
         .join(terms.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left")
         .na.fill(0, ["all_occurrences", "terms"])
         .withColumn("unseen", _share(F.lit(0), F.col("all_occurrences"), F.col("terms"))), "term-groups")

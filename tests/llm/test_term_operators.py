@@ -9,12 +9,13 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm import jobs, resampling, token_counts
-from ledgerline.llm.source_divergence import source_divergence
+from ledgerline.llm.source_divergence import digests, source_divergence
 
 SMALL = {i: i + 32 for i in range(65, 91)}
 TERM, WORD = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"), re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -58,7 +59,7 @@ def plain_divergence(rows, least=10, top=10):
     return found
 
 
-@pytest.mark.parametrize("digest", [F.xxhash64, lambda term: F.length(term).cast("long")], ids=["digests", "shared digests"])
+@pytest.mark.parametrize("digest", [digests, lambda terms: np.array([len(t) for t in terms.to_pylist()], np.int64)], ids=["digests", "shared digests"])
 def test_divergence_equals_its_definition(spark, digest):
     documents = odd_documents(spark)
     got = source_divergence(documents, digest=digest).collect()
