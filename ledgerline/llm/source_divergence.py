@@ -72,9 +72,13 @@ def digest_filter(frequent: DataFrame) -> np.ndarray:
     return table.view(np.uint8)
 
 
-def counted_terms(texts: DataFrame, frequent: DataFrame, digest: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """(lang, source, digest, term, occurrences, documents) of frequent digests: counts of parts of each task, to be added up."""
-    wanted = texts.sparkSession.sparkContext.broadcast(digest_filter(frequent))
+def counted_terms(texts: DataFrame, wanted: DataFrame, digest: Callable[[pa.Array], np.ndarray], name_all: bool = False) -> DataFrame:
+    """(lang, source, digest, term, occurrences, documents): counts of parts of each task, to be added up.
+
+    All terms whose digest is in ``wanted`` are counted, and a few others. Only one of a
+    part's rows with the same term gives its string, unless ``name_all`` is set.
+    """
+    bits = texts.sparkSession.sparkContext.broadcast(digest_filter(wanted))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,20 +86,20 @@ def counted_terms(texts: DataFrame, frequent: DataFrame, digest: Callable[[pa.Ar
                 owners, numbers, different = find_words(part["text"], LETTERS)
                 number = digest(different)
                 bit = number % FILTER_BITS
-                frequent_here = (wanted.value[bit >> 3] >> (bit & 7) & 1).astype(bool)
-                chosen, size = frequent_here[numbers], max(len(different), 1)
+                chosen, size = (bits.value[bit >> 3] >> (bit & 7) & 1).astype(bool)[numbers], max(len(different), 1)
                 in_text, occurrences = np.unique(owners[chosen] * size + numbers[chosen], return_counts=True)
                 langs, sources = part["lang"].dictionary_encode(), part["source"].dictionary_encode()
                 group_of = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
                 found, total, documents = _counted(group_of[in_text // size] * size + in_text % size, occurrences)
                 (lang, source), term = np.divmod(found // size, len(sources.dictionary)), found % size
+                unnamed = np.full(len(term), not name_all)
+                unnamed[np.unique(term, return_index=True)[1]] = False
                 yield pa.record_batch({"lang": langs.dictionary.take(pa.array(lang)),
                                        "source": sources.dictionary.take(pa.array(source)), "digest": number[term],
-                                       "term": different.take(pa.array(term)).cast(pa.string()),
+                                       "term": different.take(pa.array(term, mask=unnamed)).cast(pa.string()),
                                        "occurrences": total, "documents": documents})
 
-    found = texts.mapInArrow(counted, "lang string, source string, digest long, term string, occurrences long, documents long")
-    return found.join(frequent, ["lang", "digest"], "left_semi")
+    return texts.mapInArrow(counted, "lang string, source string, digest long, term string, occurrences long, documents long")
 
 
 def _share(occurrences: Column, all_occurrences: Column, terms: Column) -> Column:
@@ -109,22 +113,27 @@ def _distance(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
-def frequent_terms(parts: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
-    """The terms in at least ``min_documents`` documents of a language, and their counts by source.
+def frequent_terms(texts: DataFrame, min_documents: int,
+                   digest: Callable[[pa.Array], np.ndarray]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The terms in at least ``min_documents`` documents of a language, their counts by source, and their strings.
 
-    Terms are (lang, digest, split, term, occurrences), counts are (lang, source,
-    digest, split, occurrences).
+    Terms are (lang, digest, split, occurrences), counts also have ``source``, and
+    strings are (digest, term) for digests of a single term.
     """
-    shared = (parts.groupBy("lang", "digest").agg(F.min("term").alias("first"), F.max("term").alias("last"))
-              .where("first != last").select("lang", "digest", F.lit(True).alias("shared")))
-    apart = (parts.join(written(shared, "shared-digests"), ["lang", "digest"], "left")
-             .withColumn("split", F.when(F.col("shared"), F.col("term")).otherwise("")))
-    by_source = written(apart.groupBy("source", *TERM_KEY).agg(
-        F.min("term").alias("term"), F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")), "terms-by-source")
+    parts = written(counted_terms(texts, written(frequent_digests(texts, min_documents, digest), "frequent-digests"), digest), "term-parts")
+    strings = written(parts.where("term is not null").groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last_term")),
+                      "term-strings")
+    shared = strings.where("term != last_term").select("digest")
+    whole = parts.drop("term").withColumn("split", F.lit(""))
+    if not shared.isEmpty():
+        apart = counted_terms(texts, shared, digest, name_all=True).join(shared, "digest", "left_semi")
+        whole = whole.join(shared, "digest", "left_anti").unionByName(apart.withColumnRenamed("term", "split"))
+    by_source = written(whole.groupBy("source", *TERM_KEY).agg(
+        F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")), "terms-by-source")
     terms = written(by_source.groupBy(*TERM_KEY).agg(
-        F.min("term").alias("term"), F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
+        F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
         .where(F.col("documents") >= min_documents).drop("documents"), "terms")
-    return terms, by_source.join(terms, TERM_KEY, "left_semi").select("source", *TERM_KEY, "occurrences")
+    return terms, written(by_source.drop("documents").join(terms, TERM_KEY, "left_semi"), "term-counts"), strings.drop("last_term")
 
 
 def source_distances(groups: DataFrame, counts: DataFrame) -> DataFrame:
@@ -167,18 +176,18 @@ def source_distances(groups: DataFrame, counts: DataFrame) -> DataFrame:
             .select("lang", "source", "item", F.coalesce("value", F.lit(0)).alias("value")))
 
 
-def typical_terms(groups: DataFrame, terms: DataFrame, counts: DataFrame, top: int) -> DataFrame:
+def typical_terms(groups: DataFrame, terms: DataFrame, counts: DataFrame, strings: DataFrame, top: int) -> DataFrame:
     """(lang, source, item, value): the ``top`` terms that a source uses more than its language does, and all that tie with them."""
     whole = groups.groupBy("lang").agg(F.sum("all_occurrences").alias("lang_occurrences"))
-    usual = terms.drop("term").withColumnRenamed("occurrences", "lang_count").join(whole, "lang")
+    usual = terms.withColumnRenamed("occurrences", "lang_count").join(whole, "lang")
     rated = (counts.join(usual, TERM_KEY).join(groups, ["lang", "source"])
              .withColumns({"p": _share(F.col("occurrences"), F.col("all_occurrences"), F.col("terms")),
                            "q": _share(F.col("lang_count"), F.col("lang_occurrences"), F.col("terms"))})
              .where("occurrences > 0 and p > q").withColumn("value", _distance(F.col("p"), F.col("q"))))
     place = F.rank().over(Window.partitionBy("lang", "source").orderBy(F.desc("value")))
     best = rated.withColumn("place", place).where(F.col("place") <= top)
-    return (best.join(terms.select(*TERM_KEY, F.col("term").alias("item")), TERM_KEY)
-            .select("lang", "source", "item", "value"))
+    return (best.join(strings, "digest", "left")
+            .select("lang", "source", F.when(F.col("split") == "", F.col("term")).otherwise(F.col("split")).alias("item"), "value"))
 
 
 def source_divergence(documents: DataFrame, min_documents: int = 10, top: int = 10,
@@ -190,9 +199,7 @@ def source_divergence(documents: DataFrame, min_documents: int = 10, top: int =
     apart from its language. Of equal values the smaller item comes first.
     """
     texts = documents.select(*[F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text")])
-    frequent = written(frequent_digests(texts, min_documents, digest), "frequent-digests")
-    terms, counts = frequent_terms(written(counted_terms(texts, frequent, digest), "term-parts"), min_documents)
-    counts = written(counts, "term-counts")
+    terms, counts, strings = frequent_terms(texts, min_documents, digest)
     groups = written(
         texts.select("lang", "source").distinct()
         .join(counts.groupBy("lang", "source").agg(F.sum("occurrences").alias("all_occurrences")), ["lang", "source"], "left")
@@ -200,7 +207,7 @@ def source_divergence(documents: DataFrame, min_documents: int = 10, top: int =
         .na.fill(0, ["all_occurrences", "terms"])
         .withColumn("unseen", _share(F.lit(0), F.col("all_occurrences"), F.col("terms"))), "term-groups")
     both = (source_distances(groups, counts).withColumn("part", F.lit("pair"))
-            .unionByName(typical_terms(groups, terms, counts, top).withColumn("part", F.lit("term"))))
+            .unionByName(typical_terms(groups, terms, counts, strings, top).withColumn("part", F.lit("term"))))
     rank = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
     return (both.withColumn("rank", rank).where((F.col("part") == "pair") | (F.col("rank") <= top))
             .select("lang", "source", "part", "item", "value", "rank"))
