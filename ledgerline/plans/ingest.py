@@ -42,15 +42,16 @@ def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- library jobs
 
 def curate(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Parse landed lines, write bad ones to quarantine and clean ones to a
+    """Parse landed lines once, write bad ones to quarantine and clean ones to a
     Parquet table partitioned by step (replacing only the steps present).
 
     Returns the curated table read back, columns in landing order with lineage.
     """
     spark = lines.sparkSession
-    landing.quarantine_raw_lines(lines, include_null_step=True).write.mode("overwrite").parquet(quarantine_path)
-    sinks.write_partitioned(landing.clean_transactions(lines), table_path, "step",
-                            tiebreak=["file_name", "line_no"])
+    classified = landing.classify_lines(lines).persist()
+    landing.bad_lines(classified).write.mode("overwrite").parquet(quarantine_path)
+    sinks.write_partitioned(landing.clean_lines(classified), table_path, "step", tiebreak=["file_name", "line_no"])
+    classified.unpersist()
     return sinks.read_partitioned(spark, table_path, CURATED_SCHEMA).select(*CURATED_COLUMNS)
 
 

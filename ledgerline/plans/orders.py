@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import orders as ops
-from ledgerline.sources.tables import read_table
+from ledgerline.session import work_path
+from ledgerline.sources.tables import DEFAULT_STATUS, read_table
+
+#: Columns of the order table in its first layout, before orders had a status.
+FIRST_LAYOUT_DDL = "id BIGINT, order_number STRING, items STRING, amount DOUBLE, delivery_address STRING"
 
 
 def shop_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +105,16 @@ def split_item_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return ops.order_status_transitions(read_table(spark, folder, "queue_messages"))
+
+
+def add_status_column_default(spark: SparkSession, folder: str) -> DataFrame:
+    """Upgrade a catalog table of the first layout: orders stored without a status then read as new."""
+    database = f"orders_first_layout_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{work_path(spark, database)}'")
+    table = f"{database}.orders"
+    spark.sql(f"CREATE TABLE {table} ({FIRST_LAYOUT_DDL}) USING parquet")
+    shop_orders(spark, folder).drop("status").write.insertInto(table)
+    return ops.add_column_default(spark, table, "status", "STRING", DEFAULT_STATUS).select("id", "status")
+
+
+ADD_STATUS_COLUMN_DEFAULT_SQL = "SELECT id, 'новый' AS status FROM shop_orders"

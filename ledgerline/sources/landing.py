@@ -6,9 +6,10 @@ tab, else comma. Lines are split without quoting and bound by position to the
 eleven transaction columns; ``\\N`` and missing cells are null.
 
 The per-file delimiter is a one-row-per-file table joined back on
-``file_name``; the planner broadcasts it when adaptive execution measures it
-small and keeps a shuffle join (with skew splitting) otherwise, so a file with
-a third of all lines is still read by many tasks.
+``file_name``. It is made first, so its size is known when the join is planned:
+it is broadcast when small, and raw text isn't shuffled. With very many files
+the join is a shuffle join with skew splitting, so a file with a third of all
+lines is still read by many tasks.
 """
 
 from __future__ import annotations
@@ -31,17 +32,21 @@ def file_delimiters(lines: DataFrame) -> DataFrame:
 
 def _split_lines(lines: DataFrame) -> DataFrame:
     """Attach delimiter, drop one trailing CR, skip empty and header lines, split."""
-    delims = file_delimiters(lines)
-    body = F.regexp_replace(F.col("line"), r"\r\z", "")
+    delims = file_delimiters(lines).persist()
+    delims.count()
     header = (F.when(F.col("_delim") == "\t", F.lit("\t".join(TX_COLUMNS)))
               .otherwise(F.lit(",".join(TX_COLUMNS))))
     joined = (lines.join(delims, "file_name", "left")
               .withColumn("_delim", F.coalesce(F.col("_delim"), F.lit(",")))
-              .withColumn("_body", body))
-    kept = joined.filter((F.col("_body") != "") & (F.col("_body") != header))
-    cells = (F.when(F.col("_delim") == "\t", F.split(F.col("_body"), "\t", -1))
-             .otherwise(F.split(F.col("_body"), ",", -1)))
-    return kept.withColumn("_cells", F.transform(cells, lambda c: F.trim(c)))
+              .withColumn("line", F.regexp_replace(F.col("line"), r"\r\z", "")))
+    kept = joined.filter((F.col("line") != "") & (F.col("line") != header))
+    return kept.withColumn("_cells", F.when(F.col("_delim") == "\t", split_cells(F.col("line"), "\t"))
+                           .otherwise(split_cells(F.col("line"), ",")))
+
+
+def split_cells(line: Column, delimiter: str) -> Column:
+    """The cells of a line, without the spaces around them."""
+    return F.transform(F.split(line, delimiter, -1), lambda c: F.trim(c))
 
 
 def _cell(i: int) -> Column:
@@ -65,18 +70,40 @@ def _bad(name: str, raw: Column) -> Column:
     return F.lit(False)
 
 
-def _classified(lines: DataFrame) -> DataFrame:
-    split = _split_lines(lines)
+def _typed_columns() -> list[Column]:
+    return [_typed(c, _cell(i)).cast(RAW_TX_SCHEMA[c].dataType).alias(c) for i, c in enumerate(TX_COLUMNS)]
+
+
+def classify_cells(split: DataFrame) -> DataFrame:
+    """Judge rows by their array of cells, ``_cells``: the typed transaction columns, ``reason`` and ``column``.
+
+    ``reason`` is null for a clean transaction. Else it is ``field_count`` for other
+    than eleven cells, ``bad_cell`` for a cell that does not parse (``column`` names
+    the first), or ``null_step`` for a missing hour (``column`` is ``step``).
+    """
     n_cells = F.size(F.col("_cells"))
     first_bad = F.coalesce(*[F.when(_bad(c, _cell(i)), F.lit(c)) for i, c in enumerate(TX_COLUMNS)])
-    step = parse_int(_cell(0))
-    reason = (F.when(n_cells != len(TX_COLUMNS), F.lit("field_count"))
-              .when(first_bad.isNotNull(), F.lit("bad_cell"))
-              .when(step.isNull(), F.lit("null_step")))
-    column = (F.when(n_cells != len(TX_COLUMNS), F.lit(None).cast("string"))
-              .when(first_bad.isNotNull(), first_bad)
-              .when(step.isNull(), F.lit("step")))
-    return split.withColumn("_reason", reason).withColumn("_column", column)
+    judged = split.select(*[c for c in split.columns if not c.startswith("_")], *_typed_columns(),
+                          n_cells.alias("_n_cells"), first_bad.alias("_first_bad"))
+    reason = (F.when(F.col("_n_cells") != len(TX_COLUMNS), F.lit("field_count"))
+              .when(F.col("_first_bad").isNotNull(), F.lit("bad_cell"))
+              .when(F.col("step").isNull(), F.lit("null_step")))
+    column = (F.when(F.col("reason") == "bad_cell", F.col("_first_bad"))
+              .when(F.col("reason") == "null_step", F.lit("step")))
+    return judged.withColumn("reason", reason).withColumn("column", column).drop("_n_cells", "_first_bad")
+
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Every landed line but empty ones and headers, with its typed cells and what :func:`classify_cells` found."""
+    return classify_cells(_split_lines(lines).select(*LINEAGE, "line", "_cells"))
+
+
+def bad_lines(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("reason").isNotNull()).select(*LINEAGE, "line", "reason", "column")
+
+
+def clean_lines(classified: DataFrame) -> DataFrame:
+    return classified.filter(F.col("reason").isNull()).select(*LINEAGE, *TX_COLUMNS)
 
 
 def read_landed_transactions(lines: DataFrame) -> DataFrame:
@@ -84,32 +111,17 @@ def read_landed_transactions(lines: DataFrame) -> DataFrame:
 
     Short lines give nulls for the missing cells and extra cells are ignored.
     """
-    split = _split_lines(lines)
-    typed = [_typed(c, _cell(i)).cast(RAW_TX_SCHEMA[c].dataType).alias(c) for i, c in enumerate(TX_COLUMNS)]
-    return split.select(*LINEAGE, *typed)
+    return _split_lines(lines).select(*LINEAGE, *_typed_columns())
 
 
-def quarantine_raw_lines(lines: DataFrame, include_null_step: bool = False) -> DataFrame:
-    """Lines that cannot become a clean row, with the reason.
-
-    ``field_count``: other than eleven cells; ``bad_cell``: a cell that does
-    not parse, the first such column named. Lines whose cells are fine but
-    whose step is null are listed only with ``include_null_step`` (reason
-    ``null_step``); the curation job quarantines them, as they have no hour.
-    """
-    classified = _classified(lines)
-    if not include_null_step:
-        classified = classified.filter(F.col("_reason") != "null_step")
-    return (classified.filter(F.col("_reason").isNotNull())
-            .select(*LINEAGE, F.regexp_replace(F.col("line"), r"\r\z", "").alias("line"),
-                    F.col("_reason").alias("reason"), F.col("_column").alias("column")))
+def quarantine_raw_lines(lines: DataFrame) -> DataFrame:
+    """Lines that cannot become a clean row, with the reason and the column at fault."""
+    return bad_lines(classify_lines(lines))
 
 
 def clean_transactions(lines: DataFrame) -> DataFrame:
     """Clean lines only, typed, with ``file_name`` and ``line_no`` kept for lineage."""
-    classified = _classified(lines).filter(F.col("_reason").isNull())
-    typed = [_typed(c, _cell(i)).cast(RAW_TX_SCHEMA[c].dataType).alias(c) for i, c in enumerate(TX_COLUMNS)]
-    return classified.select(*LINEAGE, *typed)
+    return clean_lines(classify_lines(lines))
 
 
 def delimiter_audit(lines: DataFrame) -> DataFrame:
@@ -227,7 +239,7 @@ q AS (
   FROM c)"""
 
 QUARANTINE_RAW_LINES_SQL = _landed_sql_base() + "," + _REASONS_SQL + """
-SELECT file_name, line_no, line, reason, "column" FROM q WHERE reason IN ('field_count', 'bad_cell')
+SELECT file_name, line_no, line, reason, "column" FROM q WHERE reason IS NOT NULL
 """
 
 CURATE_TRANSACTIONS_SQL = _landed_sql_base() + "," + _REASONS_SQL + f"""
@@ -236,12 +248,8 @@ SELECT file_name, line_no, {", ".join(TX_COLUMNS)} FROM q WHERE reason IS NULL
 
 
 def quarantine_summary(lines: DataFrame) -> DataFrame:
-    """Quarantined lines per file, reason and column: an ingest quality report.
-
-    Includes lines whose only fault is a missing step, as curation
-    quarantines them.
-    """
-    return (quarantine_raw_lines(lines, include_null_step=True)
+    """Quarantined lines per file, reason and column: an ingest quality report."""
+    return (quarantine_raw_lines(lines)
             .groupBy("file_name", "reason", "column").agg(F.count(F.lit(1)).alias("lines")))
 
 

@@ -33,11 +33,13 @@ def run_incremental_load(spark: SparkSession, landing_dir: str, table_dir: str,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         tagged = F.lit(batch_id).cast("bigint")
-        sinks.write_partitioned(landing.clean_transactions(batch).withColumn("load_batch", tagged), table_dir,
+        classified = landing.classify_lines(batch).withColumn("load_batch", tagged).persist()
+        sinks.write_partitioned(classified.filter("reason IS NULL").select(*CURATED_COLUMNS, "load_batch"), table_dir,
                                 ["step", "load_batch"], tiebreak=["file_name", "line_no"])
-        (landing.quarantine_raw_lines(batch, include_null_step=True).withColumn("load_batch", tagged)
+        (landing.bad_lines(classified).withColumn("load_batch", tagged)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_batch").parquet(quarantine_dir))
+        classified.unpersist()
 
     run_until_caught_up(stream.writeStream.foreachBatch(load), checkpoint)
     return read_loaded(spark, table_dir)

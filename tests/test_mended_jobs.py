@@ -68,13 +68,15 @@ def test_chained_creates_settle(spark, links):
 
 
 def test_amounts_in_creates_and_patches(spark):
-    amounts = [5, "5.5", "12d", "0", -1, None]
+    amounts = [5, "5.5", "12d", "0", -1, None, " 7"]
     posts = [(i, NOON, "POST", None, _body(f"N{i}", amount=a)) for i, a in enumerate(amounts)]
     puts = [(10 + i, NOON, "PUT", 1, json.dumps({"amount": a})) for i, a in enumerate(amounts)]
     log = spark.createDataFrame(posts + puts, REQUESTS)
     valid = {r.seq for r in order_changes.validate_order_requests(log).where("valid").collect()}
     assert valid == {0, 1}
-    assert {r.seq for r in order_changes.validate_order_patches(log).where("valid").collect()} == {10}
+    assert {r.seq for r in order_changes.validate_order_patches(log).where("valid").collect()} == {10, 11}
+    patched, _, _ = order_changes.apply_changes(_orders(spark, [(1, "Z", "[]", 1.0, "Long street 10", "new")]), log.where("method = 'PUT'"))
+    assert patched.first().amount == 5.5
 
 
 def test_status_updates_deletes_and_taken_numbers(spark):
@@ -93,6 +95,6 @@ def test_status_updates_deletes_and_taken_numbers(spark):
 
 
 def test_search_has_no_level_cap(spark):
-    rows = [(f"C{i}", f"C{i + 1}", "TRANSFER", int(i == 0)) for i in range(30)]
+    rows = [(f"C{i}", f"C{i + 1}", "TRANSFER", int(i == 0)) for i in range(250)]
     hops = graph.hops_from_fraud(spark.createDataFrame(rows, "nameOrig string, nameDest string, type string, isFraud int"))
-    assert {r.account: r.hops for r in hops.collect()} == {f"C{i}": max(0, i - 1) for i in range(31)}
+    assert {r.account: r.hops for r in hops.collect()} == {f"C{i}": max(0, i - 1) for i in range(251)}

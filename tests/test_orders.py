@@ -31,6 +31,7 @@ CASES = [
     ("requests_per_hour", ops.REQUESTS_PER_HOUR_SQL, False),
     ("order_number_check", ops.ORDER_NUMBER_CHECK_SQL, False),
     ("order_status_transitions", ops.ORDER_STATUS_TRANSITIONS_SQL, False),
+    ("add_status_column_default", plans.ADD_STATUS_COLUMN_DEFAULT_SQL, False),
 ]
 
 
