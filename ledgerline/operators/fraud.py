@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TX_ALL = ["tx_id", "step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig",
@@ -263,29 +263,35 @@ def distinct_transactions(tx: DataFrame) -> DataFrame:
     return tx.dropDuplicates(["tx_id"])
 
 
-def transfer_then_cashout(tx: DataFrame, window: int = 24) -> DataFrame:
-    """Transfers followed within ``window`` hours by a cash-out of the same amount
-    from the receiving account: the mule pattern.
+def mule_sides(tx: DataFrame, window: int) -> tuple[DataFrame, DataFrame, Column]:
+    """Transfers, cash-outs, and the condition under which two of them are a mule pair.
 
-    The equi-join key is (account, amount), which spreads a hot receiving
-    account over its many distinct amounts.
+    Time is cut into periods of ``window`` hours. A transfer appears in its own period
+    and the next, a cash-out in its own, so both meet exactly once and the join key
+    (account, amount, period) spreads a hot receiving account over amounts and time.
     """
     moves = tx.filter(F.col("type").isin("TRANSFER", "CASH_OUT") & F.col("amount").isNotNull())
-    once = distinct_transactions(moves.select("tx_id", "step", "type", "amount", "nameOrig",
-                                              "nameDest", "isFraud"))
-    t = once.filter((F.col("type") == "TRANSFER") & F.col("amount").isNotNull()).select(
-        F.col("tx_id").alias("transfer_tx_id"), F.col("nameDest").alias("account"),
-        F.col("amount"), F.col("step").alias("transfer_step"), F.col("isFraud").alias("_tf"))
-    c = once.filter((F.col("type") == "CASH_OUT") & F.col("amount").isNotNull()).select(
-        F.col("tx_id").alias("cashout_tx_id"), F.col("nameOrig").alias("account"),
-        F.col("amount"), F.col("step").alias("cashout_step"), F.col("isFraud").alias("_cf"))
-    pairs = t.join(c, ["account", "amount"]).filter(
-        (F.col("cashout_tx_id") > F.col("transfer_tx_id"))
-        & (F.col("cashout_step") >= F.col("transfer_step"))
-        & (F.col("cashout_step") <= F.col("transfer_step") + F.lit(window)))
-    return pairs.select("transfer_tx_id", "cashout_tx_id", "account", "amount", "transfer_step",
-                        "cashout_step",
-                        ((F.col("_tf") == 1) & (F.col("_cf") == 1)).alias("both_fraud"))
+    once = distinct_transactions(moves.select("tx_id", "step", "type", "amount", "nameOrig", "nameDest", "isFraud"))
+    period = F.floor(F.col("step") / F.lit(max(window, 1)))
+    t = once.filter(F.col("type") == "TRANSFER").select(
+        F.col("tx_id").alias("transfer_tx_id"), F.col("nameDest").alias("account"), F.col("amount"),
+        F.col("step").alias("transfer_step"), F.col("isFraud").alias("_tf"), F.explode(F.array(period, period + 1)).alias("_transfer_period"))
+    c = once.filter(F.col("type") == "CASH_OUT").select(
+        F.col("tx_id").alias("cashout_tx_id"), F.col("nameOrig").alias("_cashout_account"), F.col("amount").alias("_cashout_amount"),
+        F.col("step").alias("cashout_step"), F.col("isFraud").alias("_cf"), period.alias("_cashout_period"))
+    match = ((F.col("account") == F.col("_cashout_account")) & (F.col("amount") == F.col("_cashout_amount"))
+             & (F.col("_transfer_period") == F.col("_cashout_period")) & (F.col("cashout_tx_id") > F.col("transfer_tx_id"))
+             & (F.col("cashout_step") >= F.col("transfer_step")) & (F.col("cashout_step") <= F.col("transfer_step") + F.lit(window)))
+    return t, c, match
+
+
+def transfer_then_cashout(tx: DataFrame, window: int = 24) -> DataFrame:
+    """Transfers followed within ``window`` hours by a cash-out of the same amount
+    from the receiving account: the mule pattern."""
+    transfers, cashouts, match = mule_sides(tx, window)
+    return transfers.join(cashouts, match).select(
+        "transfer_tx_id", "cashout_tx_id", "account", "amount", "transfer_step", "cashout_step",
+        ((F.col("_tf") == 1) & (F.col("_cf") == 1)).alias("both_fraud"))
 
 
 TRANSFER_THEN_CASHOUT_SQL = """

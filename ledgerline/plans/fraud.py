@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import fraud as ops
-from ledgerline.operators import graph, models, sketches
+from ledgerline.operators import graph, models, sketches, velocity
 from ledgerline.sources.tables import read_table
 
 
@@ -131,3 +131,15 @@ def sender_balance_breaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def receiver_balance_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return ops.receiver_balance_breaks(payments(spark, folder))
+
+
+def stolen_money_trail(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.stolen_money_trail(payments(spark, folder))
+
+
+def payment_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    return velocity.payment_velocity(payments(spark, folder))
+
+
+def fraud_rule_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return velocity.fraud_rule_scorecard(payments(spark, folder))
