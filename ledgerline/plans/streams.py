@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import orders as order_ops
 from ledgerline.session import work_path
 from ledgerline.sources.tables import read_table
-from ledgerline.streaming import feed, landing_stream, order_stream, queue
+from ledgerline.streaming import feed, feed_ingest, landing_stream, order_stream, queue
 from ledgerline.streaming.common import read_stream, run_until_caught_up
 from ledgerline.sources.tables import MESSAGE_SCHEMA
 
@@ -92,3 +92,7 @@ def stream_apply_order_changes(spark: SparkSession, folder: str) -> DataFrame:
     base = order_ops.parse_order_snapshot(read_table(spark, folder, "shop_orders"))
     return order_stream.run_order_stream(spark, base, _table_file(folder, "order_requests"),
                                          work_path(spark, "order_stream"))
+
+
+def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return feed_ingest.run_feed_ingest(spark, _table_file(folder, "queue_messages"), work_path(spark, "feed_ingest"))
