@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators import order_audits
 from ledgerline.operators import orders as ops
 from ledgerline.session import work_path
 from ledgerline.sources.tables import DEFAULT_STATUS, read_table
@@ -107,6 +108,18 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return ops.order_status_transitions(read_table(spark, folder, "queue_messages"))
 
 
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    return order_audits.order_history(parse_order_snapshot(spark, folder), order_requests(spark, folder))
+
+
+def order_event_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return order_audits.order_event_reconciliation(shop_orders(spark, folder), read_table(spark, folder, "queue_messages"))
+
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return order_audits.items_bought_together(shop_orders(spark, folder))
+
+
 def add_status_column_default(spark: SparkSession, folder: str) -> DataFrame:
     """Upgrade a catalog table of the first layout: orders stored without a status then read as new."""
     database = f"orders_first_layout_{uuid.uuid4().hex[:8]}"

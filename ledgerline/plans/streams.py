@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import orders as order_ops
 from ledgerline.session import work_path
 from ledgerline.sources.tables import read_table
-from ledgerline.streaming import feed, feed_ingest, landing_stream, order_stream, queue
+from ledgerline.streaming import feed, feed_ingest, landing_stream, order_stream, queue, upkeep
 from ledgerline.streaming.common import read_stream, run_until_caught_up
 from ledgerline.sources.tables import MESSAGE_SCHEMA
 
@@ -96,3 +96,15 @@ def stream_apply_order_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return feed_ingest.run_feed_ingest(spark, _table_file(folder, "queue_messages"), work_path(spark, "feed_ingest"))
+
+
+def compact_step_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load landed files in four turns, then merge the small files this leaves in the hour folders."""
+    table = upkeep.load_in_turns(read_table(spark, folder, "payment_files"), work_path(spark, "compaction"), turns=4)
+    return upkeep.compact_table(spark, table)
+
+
+def step_partition_health(spark: SparkSession, folder: str) -> DataFrame:
+    paths = landing_stream.landing_paths(work_path(spark, "partition_health"))
+    landing_stream.run_incremental_load(spark, _table_file(folder, "payment_files"), paths["curated"], paths["quarantine"], paths["checkpoint"])
+    return upkeep.partition_health(spark, paths["curated"])

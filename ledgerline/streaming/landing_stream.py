@@ -23,6 +23,9 @@ from ledgerline.sources import landing, sinks
 from ledgerline.sources.tables import LANDED_LINE_SCHEMA
 from ledgerline.streaming.common import read_stream, run_until_caught_up
 
+#: How often an hour's folder can be merged again between two loads.
+MERGES = 1 << 20
+
 LOADED_SCHEMA = T.StructType(CURATED_SCHEMA.fields + [T.StructField("load_batch", T.LongType())])
 
 
@@ -45,8 +48,23 @@ def run_incremental_load(spark: SparkSession, landing_dir: str, table_dir: str,
     return read_loaded(spark, table_dir)
 
 
+def loaded_rows(spark: SparkSession, table_dir: str, *columns: str) -> DataFrame:
+    """``step`` and ``columns`` of the rows in use; a column can be of file metadata.
+
+    A folder ``load_batch=-(n * MERGES + m)`` holds merged rows and replaces all loads
+    with numbers below ``n`` and earlier merges of its hour.
+    """
+    table = spark.read.schema(LOADED_SCHEMA).parquet(table_dir)
+    merged = table.filter("load_batch < 0").groupBy("step").agg(F.min("load_batch").alias("_merged"))
+    rows = table.select(F.col("step").alias("_step"), F.col("load_batch").alias("_load"), *[c for c in columns if c != "step"])
+    in_use = F.col("_merged").isNull() | (F.col("_load") == F.col("_merged")) | (F.col("_load") * MERGES >= -F.col("_merged") - MERGES + 1)
+    return (rows.join(merged.withColumnRenamed("step", "_merged_step"), F.col("_step") == F.col("_merged_step"), "left").filter(in_use)
+            .withColumnRenamed("_step", "step").drop("_load", "_merged", "_merged_step"))
+
+
 def read_loaded(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(LOADED_SCHEMA).parquet(table_dir).select(*CURATED_COLUMNS)
+    """The table so far, each landed line once."""
+    return loaded_rows(spark, table_dir, *CURATED_COLUMNS).select(*CURATED_COLUMNS)
 
 
 def landing_paths(root: str) -> dict[str, str]:
