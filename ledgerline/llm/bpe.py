@@ -18,11 +18,14 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.words import RecentWords
+
 #: How byte-level BPE cuts text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_WORDS = 300_000
 TEXTS_AT_ONCE = 100
 LONG_WORD = 200
+FIRST_BYTES = 5
+REMEMBERED_WORDS = 150_000
 NEVER = 1 << 40
 
 
@@ -33,6 +36,12 @@ def printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _slices(numbers: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """``numbers`` as int32 bytes, cut into parts of the given sizes."""
+    data, ends = numbers.astype(np.int32).tobytes(), (np.cumsum(sizes) * 4).tolist()
+    return [data[start:end] for start, end in zip([0, *ends], ends)]
+
+
 class BytePairCodec:
     """A vocabulary file's merges and tokens as tables, with encode and decode.
 
@@ -44,14 +53,15 @@ class BytePairCodec:
         spec = json.loads(definition)
         model, to_byte = spec["model"], printable_bytes()
         self.ids = {bytes(to_byte[c] for c in token): i for token, i in model["vocab"].items()}
-        self.reach: dict[bytes, int] = {}  # the longest token with these first three bytes
+        self.reach: dict[bytes, int] = {}  # the longest token with these first bytes
         for token in self.ids:
-            self.reach[token[:3]] = max(len(token), self.reach.get(token[:3], 0))
+            self.reach[token[:FIRST_BYTES]] = max(len(token), self.reach.get(token[:FIRST_BYTES], 0))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         size = max([*self.ids.values(), *self.special.values()]) + 1
         self.pieces = [b""] * size
         for token, i in [*self.ids.items(), *((s.encode(), i) for s, i in self.special.items())]:
             self.pieces[i] = token
+        self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
         merges = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
         vocab = model["vocab"]
         self.left, self.right = np.zeros(size, np.int64), np.zeros(size, np.int64)
@@ -71,7 +81,7 @@ class BytePairCodec:
             self.stable[token] &= self.stable[self.left[token]] and self.stable[self.right[token]]
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.words = regex.compile(WORD_PATTERN)
-        self.cache: dict[str, bytes] = {}
+        self.cache = RecentWords(REMEMBERED_WORDS)
 
     def pair_merge(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, or NEVER."""
@@ -105,29 +115,50 @@ class BytePairCodec:
     def longest_tokens(self, word: bytes) -> list[int]:
         out, start, end, ids, reach = [], 0, len(word), self.ids, self.reach
         while start < end:
-            stop = start + min(end - start, reach.get(word[start:start + 3], 2))
+            stop = start + min(end - start, reach.get(word[start:start + FIRST_BYTES], FIRST_BYTES - 1))
             while (token := ids.get(word[start:stop])) is None:
                 stop -= 1
             out.append(token)
             start = stop
         return out
 
-    def merge_exactly(self, word: bytes) -> list[int]:
-        """BPE as defined: apply the oldest merge, leftmost first, until none is left."""
-        parts = [self.ids[word[i:i + 1]] for i in range(len(word))]
-        if len(parts) > LONG_WORD:
-            return self.merge_long(parts)
-        get = self.merged.get
-        merges = [get(pair, NEVER) for pair in zip(parts, parts[1:])]
-        while merges and (token := min(merges)) < NEVER:
-            i = merges.index(token)
-            parts[i:i + 2] = [token]
-            del merges[i]
-            if i:
-                merges[i - 1] = get((parts[i - 1], token), NEVER)
-            if i < len(merges):
-                merges[i] = get((token, parts[i + 1]), NEVER)
-        return parts
+    def merge_exactly(self, words: list[bytes]) -> list[bytes]:
+        """BPE as defined, for many words at once: the int32 token numbers of each, as bytes.
+
+        In every step each word applies its oldest merge, leftmost first; words without one are done.
+        """
+        out = [b""] * len(words)
+        for i in [i for i, word in enumerate(words) if len(word) > LONG_WORD]:
+            out[i] = np.array(self.merge_long([self.ids[words[i][k:k + 1]] for k in range(len(words[i]))]), np.int32).tobytes()
+        place = np.array([i for i, word in enumerate(words) if len(word) <= LONG_WORD], np.int64)
+        sizes = np.array([len(words[i]) for i in place], np.int64)
+        symbols = self.byte_ids[np.frombuffer(b"".join(words[i] for i in place), np.uint8)]
+        merges = np.append(self.pair_merge(symbols[:-1], symbols[1:]), NEVER)[:len(symbols)]
+        merges[np.cumsum(sizes) - 1] = NEVER  # the last symbol of a word
+        while len(place):
+            starts = np.cumsum(sizes) - sizes
+            oldest = np.minimum.reduceat(merges, starts)
+            done = oldest == NEVER
+            if done.any():
+                for i, part in zip(place[done], _slices(symbols[np.repeat(done, sizes)], sizes[done])):
+                    out[i] = part
+                on = np.repeat(~done, sizes)
+                symbols, merges, place, sizes, oldest = symbols[on], merges[on], place[~done], sizes[~done], oldest[~done]
+                continue
+            owner = np.repeat(np.arange(len(place)), sizes)
+            hits = np.flatnonzero(merges == oldest[owner])
+            at = hits[np.diff(owner[hits], prepend=-1) > 0]
+            ends_word = np.flatnonzero(at + 1 == starts + sizes - 1)
+            symbols[at] = oldest
+            left = np.ones(len(symbols), bool)
+            left[at + 1] = False
+            symbols, merges, sizes = symbols[left], merges[left], sizes - 1
+            at -= np.arange(len(at))  # every word before has lost a symbol
+            merges[at] = self.pair_merge(symbols[at], symbols[np.minimum(at + 1, len(symbols) - 1)])
+            merges[at[ends_word]] = NEVER
+            inner = at[at > np.cumsum(sizes) - sizes]
+            merges[inner - 1] = self.pair_merge(symbols[inner - 1], symbols[inner])
+        return out
 
     def merge_long(self, parts: list[int]) -> list[int]:
         """The same merges from a queue, in n log n steps: words can be whole texts without a space."""
@@ -160,9 +191,11 @@ class BytePairCodec:
         good[owner[~self.stable[flat]]] = False
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         good[owner[inner[~self.border_holds(flat[inner], flat[inner + 1])]]] = False
-        for i in np.flatnonzero(~good):
-            cuts[i] = self.merge_exactly(raw[i])
-        return [np.array(cut, np.int32).tobytes() for cut in cuts]
+        found = _slices(flat, lengths)
+        failed = np.flatnonzero(~good)
+        for i, exact in zip(failed, self.merge_exactly([raw[i] for i in failed])):
+            found[i] = exact
+        return found
 
     def encode_texts(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The token numbers of each text, special tokens included."""
@@ -171,10 +204,7 @@ class BytePairCodec:
             parts = self.special_pattern.split(text) if self.special_pattern else [text]
             split.append([(p, None) if i % 2 else (None, self.words.findall(p)) for i, p in enumerate(parts)])
         needed = {w for parts in split for _, words in parts if words for w in words}
-        new = [w for w in needed if w not in self.cache]
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache.clear()
-            new = list(needed)
+        new = self.cache.missing(needed)
         self.cache.update(zip(new, self.encode_words(new)))
         known = self.cache.__getitem__
         for parts in split:

@@ -20,18 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shared import bounded_sample
+from ledgerline.llm.words import RecentWords
 
 BUCKETS = 1 << 18
 SYMBOLS = re.compile(r"[^\w\s]+")
 WORD_ENDS = re.compile(r"\A[\W_]+|[\W_]+\Z")
-CACHED_WORDS = 500_000
 
 
 def _bucket(feature: str) -> int:
     return zlib.crc32(feature.encode()) % BUCKETS
 
 
-def text_features(text: str, cache: dict[str, tuple[int, int]]) -> list[int]:
+def text_features(text: str, cache: RecentWords) -> list[int]:
     """Distinct hashed features: words and their starts, runs of symbols, and the share of repeated neighbours.
 
     A start joins the forms of a word; the whole word, without symbols at its ends,
@@ -41,10 +41,8 @@ def text_features(text: str, cache: dict[str, tuple[int, int]]) -> list[int]:
     repeats = sum(map(eq, words, words[1:]))
     found = {_bucket(run) for run in set(SYMBOLS.findall(text))}
     found.add(_bucket(f" repeats {10 * repeats // max(1, len(words))}"))
-    if len(cache) > CACHED_WORDS:
-        cache.clear()
     distinct = set(words)
-    for word in distinct.difference(cache):
+    for word in cache.missing(distinct):
         cache[word] = _bucket(word[:5]), _bucket(f" word {WORD_ENDS.sub('', word)}")
     for word in distinct:
         found.update(cache[word])
@@ -133,7 +131,7 @@ def train_grades(documents: DataFrame, ratings: DataFrame, levels: int, key: str
 
     @F.arrow_udf("array<int>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache: dict[str, tuple[int, int]] = {}
+        cache = RecentWords()
         for batch in batches:
             yield pa.array([text_features(t.as_py(), cache) for t in batch], pa.list_(pa.int32()))
 
@@ -161,7 +159,7 @@ def grade(df: DataFrame, model: GradeModel, text: str = "text", top: int | None
 
     @F.arrow_udf("struct<expected_grade: double, tail_probability: double>")
     def graded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, cache = shared.value, {}
+        model, cache = shared.value, RecentWords()
         for batch in batches:
             texts = (t.as_py() or "" for t in batch)
             scores = np.array([model.weights[text_features(t, cache)].sum(dtype=np.float64)

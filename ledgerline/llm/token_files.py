@@ -11,21 +11,24 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import printable_bytes
+from ledgerline.llm.words import RecentWords, binary_parts, text_slices
 
 #: Bits between two running counts.
 BLOCK = 512
-CACHED_WORDS = 400_000
-TEXTS_AT_ONCE = 100
-LAST_LATIN = "\u024f"
+REMEMBERED_WORDS = 150_000
+#: What the tokenizer keeps together with a quotation mark before it.
+ENDINGS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
 class WaveletMatrix:
@@ -121,8 +124,38 @@ class WaveletMatrix:
         return out
 
 
+#: What a byte of small-letter text is to the tokenizer: parts of letters, single digits, runs of symbols.
+SPACE, LETTER, DIGIT, SYMBOL = range(4)
+
+
+def _byte_kinds() -> np.ndarray:
+    kinds = np.full(256, SYMBOL, np.uint8)
+    kinds[[*b" \t\n\v\f\r"]] = SPACE
+    kinds[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = LETTER
+    kinds[ord("0"):ord("9") + 1] = DIGIT
+    return kinds
+
+
+BYTE_KINDS = _byte_kinds()
+#: Texts with other characters go the tokenizer's whole way: those outside printable ASCII, white space and Latin
+#: letters up to U+0233, the letter that becomes two when made small, and what may start a special token.
+UNUSUAL = r"[^\t-\r -~\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{233}]|<\|"
+
+
+def _letters_after(data: np.ndarray, places: np.ndarray, ending: bytes) -> np.ndarray:
+    """Whether ``ending`` follows each of ``places`` in ``data``."""
+    follows = np.ones(len(places), bool)
+    for k, letter in enumerate(ending, 1):
+        follows &= (places + k < len(data)) & (data[np.minimum(places + k, len(data) - 1)] == letter)
+    return follows
+
+
 class WordEncoder:
-    """Token numbers of texts from a tokenizer that treats words apart, with a cache of words."""
+    """Token numbers of texts from a tokenizer that makes letters small and treats words, digits and symbols apart.
+
+    Most texts are cut on their bytes for a whole batch, and the tokenizer's model sees
+    each different word once. All others go the tokenizer's whole way.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
@@ -131,37 +164,56 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cache: dict[str, bytes] = {}
+        self.cache = RecentWords(REMEMBERED_WORDS)
         self.shown = {byte: char for char, byte in printable_bytes().items()}
 
-    def encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """(word, its token numbers as bytes).
-
-        Latin letters with closing punctuation go straight to the tokenizer's model, as
-        normalising changes only their case; all else takes the tokenizer's whole way.
-        """
-        model, others = self.tokenizer.model, []
-        for word in words:
-            letters = word.rstrip(".,;:!?")
-            lower = letters.lower()
-            if not letters or len(lower) != len(letters) or not letters.isalpha() or max(letters) > LAST_LATIN:
-                others.append(word)
-                continue
-            parts = [lower if lower.isascii() else lower.encode().decode("latin-1").translate(self.shown), word[len(letters):]]
-            yield word, np.array([t.id for part in parts if part for t in model.tokenize(part)], np.uint32).tobytes()
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            yield word, np.array(found.ids, np.uint32).tobytes()
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        needed = set().union(*split)
-        new = [word for word in needed if word not in self.cache]
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache.clear()
-            new = list(needed)
-        self.cache.update(self.encode_words(new))
-        for words in split:
-            yield np.frombuffer(b"".join(map(self.cache.__getitem__, words)), np.uint32)
+    def encode_parts(self, parts: list[bytes]) -> list[bytes]:
+        """The token numbers of each part, as bytes."""
+        model, cache = self.tokenizer.model, self.cache
+        for part in cache.missing(parts):
+            shown = part.decode() if part.isascii() else part.decode("latin-1").translate(self.shown)
+            cache[part] = array("I", [token.id for token in model.tokenize(shown)]).tobytes()
+        return [cache[part] for part in parts]
+
+    def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Every part of small-letter ``texts`` in order: the place of its text, its number among the different parts, and those."""
+        data, ends = binary_parts(texts)
+        kinds = BYTE_KINDS[data]
+        first = np.ones(len(data), bool)
+        first[1:] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)
+        first[ends[:-1][ends[:-1] < len(data)]] = True
+        quotes = np.flatnonzero((data == ord("'")) & first)
+        text_end = ends[np.searchsorted(ends, quotes, side="right")]
+        for ending in ENDINGS:  # one that follows a quotation mark belongs to it, and a new part starts behind
+            found = quotes[_letters_after(data, quotes, ending) & (quotes + len(ending) < text_end)]
+            first[found + 1] = False
+            behind = found + 1 + len(ending)
+            first[behind[behind < len(data)]] = True
+        starts = np.flatnonzero(first & (kinds != SPACE))
+        sizes = np.diff(np.append(np.flatnonzero(first), len(data)))[kinds[first] != SPACE]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(starts), [
+            None, pa.py_buffer(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)), pa.py_buffer(data[kinds != SPACE])])
+        different = parts.dictionary_encode()
+        return np.searchsorted(ends, starts, side="right") - 1, different.indices.to_numpy(), different.dictionary
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token numbers of all ``texts`` one after another, and how many each text has."""
+        texts = pc.fill_null(texts, "")
+        unusual = pc.match_substring_regex(texts, UNUSUAL).to_numpy(zero_copy_only=False)
+        owners, numbers, different = self.cut(pc.utf8_lower(pc.if_else(pa.array(unusual), "", texts)))
+        known = self.encode_parts(different.to_pylist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        starts, counts = np.cumsum(sizes) - sizes, sizes[numbers]
+        shift = np.repeat(starts[numbers] - np.cumsum(counts) + counts, counts)
+        tokens = np.frombuffer(b"".join(known), np.uint32)[shift + np.arange(len(shift))]
+        lengths = np.bincount(owners, counts, minlength=len(texts)).astype(np.int64)
+        if unusual.any():
+            found = self.tokenizer.encode_batch_fast(texts.filter(pa.array(unusual)).to_pylist(), add_special_tokens=False)
+            pieces = np.split(tokens, np.cumsum(lengths)[:-1])
+            for i, encoded in zip(np.flatnonzero(unusual), found):
+                pieces[i], lengths[i] = np.array(encoded.ids, np.uint32), len(encoded.ids)
+            tokens = np.concatenate(pieces)
+        return tokens, lengths
 
 
 def write_token_files(df: DataFrame, vocabulary: str, path: str, end_id: int, key: str = "doc_id", text: str = "text",
@@ -192,9 +244,9 @@ def write_token_files(df: DataFrame, vocabulary: str, path: str, end_id: int, ke
                  "matrix": [matrix.to_bytes()]}, schema=SHARD)
 
         for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                some = batch.slice(start, TEXTS_AT_ONCE)
-                for name, ids in zip(some["key"].to_pylist(), encoder.encode([t or "" for t in some["text"].to_pylist()])):
+            for some in text_slices(batch):
+                tokens, lengths = encoder.encode(some["text"])
+                for name, ids in zip(some["key"].to_pylist(), np.split(tokens, np.cumsum(lengths)[:-1])):
                     keys.append(name)
                     found.append(np.concatenate([ids, end]))
                     held += len(ids) + 1

@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Words that a worker remembers at once; as many from before are at hand.
+REMEMBERED_WORDS = 60_000
+
 #: Bytes of text that are looked at together, so that memory doesn't depend on the length of a batch.
 TEXT_BYTES_AT_ONCE = 8 << 20
 
 
+class RecentWords(dict):
+    """Results for the words met lately, so that common words are worked out once and memory stays small."""
+
+    def __init__(self, limit: int = REMEMBERED_WORDS):
+        super().__init__()
+        self.limit, self.older = limit, {}
+
+    def missing(self, words: Iterable[str]) -> list[str]:
+        """The ones among ``words`` without a result; the others can be looked up until the next call."""
+        if len(self) > self.limit:
+            self.older = dict(self)
+            self.clear()
+        new = set(words).difference(self)
+        known = new.intersection(self.older)
+        self.update((word, self.older[word]) for word in known)
+        return list(new - known)
+
+
 def word_bytes(ascii_characters: bytes) -> np.ndarray:
     """What each byte becomes in a word: itself, its small letter, or 0 where it ends the word.
 
