@@ -27,10 +27,15 @@ from ledgerline.llm.words import RecentWords, binary_parts, text_slices
 #: Bits between two running counts.
 BLOCK = 512
 REMEMBERED_WORDS = 150_000
+TEXT_BYTES_AT_ONCE = 2 << 20
 #: What the tokenizer keeps together with a quotation mark before it.
 ENDINGS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
+def _number_type(digits: int) -> type:
+    return np.uint16 if digits <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """A sequence of numbers below 2**``digits`` as bit planes with rank support."""
 
@@ -43,6 +48,7 @@ class WaveletMatrix:
         length = len(values)
         width = -(-length // BLOCK) * BLOCK // 8
         planes = np.zeros((digits, width), np.uint8)
+        values = values.astype(_number_type(digits))
         for level in range(digits):
             bits = (values >> (digits - 1 - level) & 1).astype(bool)
             packed = np.packbits(bits, bitorder="little")
@@ -114,14 +120,15 @@ class WaveletMatrix:
 
     def values(self) -> np.ndarray:
         """All values in order: planes are undone from the last to the first."""
-        out = np.zeros(self.length, np.uint32)
+        number = _number_type(len(self.planes))
+        out = np.zeros(self.length, number)
         for level in reversed(range(len(self.planes))):
             bits = np.unpackbits(self.planes[level], count=self.length, bitorder="little").astype(bool)
             above, zeros = np.empty_like(out), self.zeros[level]
             above[~bits] = out[:zeros]
-            above[bits] = out[zeros:] | np.uint32(1 << len(self.planes) - 1 - level)
+            above[bits] = out[zeros:] | number(1 << len(self.planes) - 1 - level)
             out = above
-        return out
+        return out.astype(np.uint32)
 
 
 #: What a byte of small-letter text is to the tokenizer: parts of letters, single digits, runs of symbols.
@@ -244,7 +251,7 @@ def write_token_files(df: DataFrame, vocabulary: str, path: str, end_id: int, ke
                  "matrix": [matrix.to_bytes()]}, schema=SHARD)
 
         for batch in batches:
-            for some in text_slices(batch):
+            for some in text_slices(batch, TEXT_BYTES_AT_ONCE):
                 tokens, lengths = encoder.encode(some["text"])
                 for name, ids in zip(some["key"].to_pylist(), np.split(tokens, np.cumsum(lengths)[:-1])):
                     keys.append(name)

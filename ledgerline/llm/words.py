@@ -51,10 +51,10 @@ LETTERS = word_bytes(_CAPITALS + _SMALL)
 LETTERS_AND_DIGITS = word_bytes(_CAPITALS + _SMALL + _DIGITS)
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_slices(batch: pa.RecordBatch, size: int = TEXT_BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of bounded text size; a longer text makes a slice of its own."""
-    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-    block = np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES_AT_ONCE
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+    block = np.cumsum(sizes, dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(block, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(block)]):
         yield batch.slice(start, end - start)
