@@ -17,18 +17,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.shared import SAMPLE_SLOTS
+
 ORDER = 3
-#: Symbols of the models: the most frequent bytes, and one for all others.
-SYMBOLS = 96
 #: Bytes scored at once, so that long texts need no more memory than short ones.
 SLICE = 1 << 18
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Code lengths in bits: ``lengths[rows[context] * SYMBOLS + symbol, language]``."""
+    """Code lengths in bits: ``lengths[rows[context] * width + symbol, language]``.
+
+    Every byte seen in training is a symbol of its own; one more stands for bytes never
+    seen. ``lengths`` holds contexts that occur, and ``rows`` leads from any three symbols
+    to the longest of them.
+    """
 
     languages: list[str]
+    width: int
     symbols: np.ndarray
     rows: np.ndarray
     lengths: np.ndarray
@@ -39,8 +45,8 @@ class LanguageModel:
         total = np.zeros(len(self.languages))
         for start in range(0, len(read) - ORDER, SLICE):
             part = read[start:start + SLICE + ORDER]
-            context = (part[:-3] * SYMBOLS + part[1:-2]) * SYMBOLS + part[2:-1]
-            total += self.lengths[self.rows[context] * SYMBOLS + part[ORDER:]].sum(axis=0, dtype=np.float64)
+            context = (part[:-3] * self.width + part[1:-2]) * self.width + part[2:-1]
+            total += self.lengths[self.rows[context] * self.width + part[ORDER:]].sum(axis=0, dtype=np.float64)
         return total
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -60,39 +66,48 @@ def _lower(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 def build_model(grams: np.ndarray, language: np.ndarray, counts: np.ndarray, languages: list[str]) -> LanguageModel:
     """A model from counts of four-byte sequences (as big-endian numbers) in each language."""
+    if not languages:
+        return LanguageModel([], 1, np.zeros(256, np.int64), np.zeros(0, np.int32), np.zeros((0, 0)))
     parts = [(grams >> shift) & 255 for shift in (24, 16, 8, 0)]
-    order = np.argsort(-np.bincount(parts[3], counts, 256), kind="stable")
-    symbols = np.full(256, SYMBOLS - 1, np.int64)
-    symbols[order[:SYMBOLS - 1]] = np.arange(SYMBOLS - 1)
+    seen = np.unique(np.concatenate(parts))
+    width, kinds = len(seen) + 1, len(languages)
+    symbols = np.full(256, len(seen), np.int64)
+    symbols[seen] = np.arange(len(seen))
     a, b, c, d = (symbols[p] for p in parts)
-    kinds = len(languages)
 
     def table(contexts: int, context: np.ndarray) -> np.ndarray:
-        cell = (context * SYMBOLS + d) * kinds + language
-        return np.bincount(cell, counts, contexts * SYMBOLS * kinds).reshape(contexts, SYMBOLS, kinds)
+        cell = (context * width + d) * kinds + language
+        return np.bincount(cell, counts, contexts * width * kinds).reshape(contexts, width, kinds)
 
     none = table(1, np.zeros_like(d))
-    chance = ((none + 1) / (none.sum(axis=1, keepdims=True) + SYMBOLS)).astype(np.float32)
-    one = _lower(table(SYMBOLS, c), chance)
-    two = _lower(table(SYMBOLS**2, b * SYMBOLS + c), np.tile(one, (SYMBOLS, 1, 1)))
-    known, place = np.unique((a * SYMBOLS + b) * SYMBOLS + c, return_inverse=True)
-    three = _lower(table(len(known), place), two[known % SYMBOLS**2])
-    rows = np.tile(np.arange(SYMBOLS**2, dtype=np.int32), SYMBOLS)
-    rows[known] = SYMBOLS**2 + np.arange(len(known), dtype=np.int32)
-    lengths = -np.log2(np.concatenate([two, three]).reshape(-1, kinds))
-    return LanguageModel(languages, symbols, rows, lengths)
+    chance = ((none + 1) / (none.sum(axis=1, keepdims=True) + width)).astype(np.float32)
+    one = _lower(table(width, c), chance)
+    pairs, place = np.unique(b * width + c, return_inverse=True)
+    two = _lower(table(len(pairs), place), one[pairs % width])
+    triples, place = np.unique((a * width + b) * width + c, return_inverse=True)
+    three = _lower(table(len(triples), place), two[np.searchsorted(pairs, triples % width**2)])
+    rows = np.tile(np.arange(width, dtype=np.int32), width)
+    rows[pairs] = width + np.arange(len(pairs), dtype=np.int32)
+    rows = np.tile(rows, width)
+    rows[triples] = width + len(pairs) + np.arange(len(triples), dtype=np.int32)
+    lengths = -np.log2(np.concatenate([one, two, three]).reshape(-1, kinds))
+    return LanguageModel(languages, width, symbols, rows, lengths)
 
 
 def train_languages(df: DataFrame, text: str = "text", language: str = "lang", texts_each: int = 3000) -> LanguageModel:
     """Count byte contexts in about ``texts_each`` texts of each language, chosen by a hash of the text.
 
-    Rows with a null text or language are left out. What reaches the driver is one
-    row for each distinct four-byte sequence and language, however long the texts.
+    Rows with a null text or language are left out. The texts are chosen and counted
+    where they are read. What reaches the driver is one row for each distinct four-byte
+    sequence and language, however long the texts.
     """
     known = df.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    totals = known.groupBy(F.col(language).alias("language")).agg(F.count("*").alias("texts"))
-    chosen = (known.select(F.col(text).alias("text"), F.col(language).alias("language")).join(totals, "language")
-              .where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) * F.col("texts") < texts_each * 1_000_003))
+    totals = known.groupBy(F.col(language).alias("language")).agg(F.count("*").alias("texts")).collect()
+    if not totals:
+        return build_model(*[np.zeros(0, np.int64)] * 3, [])
+    slots = F.create_map(*[F.lit(v) for row in totals for v in (row["language"], -(-texts_each * SAMPLE_SLOTS // row["texts"]))])
+    chosen = (known.select(F.col(text).alias("text"), F.col(language).alias("language"))
+              .where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_SLOTS)) < slots[F.col("language")]))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,11 +117,9 @@ def train_languages(df: DataFrame, text: str = "text", language: str = "lang", t
                 grams, counts = np.unique(found, return_counts=True)
                 yield pa.RecordBatch.from_pydict({"language": [name] * len(grams), "gram": grams, "n": counts})
 
-    rows = (chosen.select("text", "language").mapInArrow(counted, "language string, gram bigint, n bigint")
+    rows = (chosen.mapInArrow(counted, "language string, gram bigint, n bigint")
             .groupBy("language", "gram").agg(F.sum("n").alias("n")).orderBy("language", "gram").toPandas())
     languages = sorted(rows["language"].unique())
-    if not languages:
-        return LanguageModel([], np.zeros(256, np.int64), np.zeros(0, np.int32), np.zeros((0, 0)))
     index = rows["language"].map({name: i for i, name in enumerate(languages)}).to_numpy()
     return build_model(rows["gram"].to_numpy(), index, rows["n"].to_numpy(), languages)
 

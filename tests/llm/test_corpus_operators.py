@@ -155,6 +155,18 @@ def test_languages_of_held_out_texts(spark):
     assert languages.identify(df, languages.train_languages(df.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_in_scripts_of_their_own(spark):
+    generator = random.Random(8)
+    starts = {"el": 0x3B1, "ru": 0x430, "hy": 0x561, "ka": 0x10D0, "hi": 0x915, "th": 0xE01, "am": 0x1200, "ko": 0xAC00}
+    rows = [(" ".join("".join(chr(first + generator.randrange(20)) for _ in range(5)) for _ in range(6)), name)
+            for _ in range(20) for name, first in starts.items()]
+    df = spark.createDataFrame(rows, "text string, lang string")
+    model = languages.train_languages(df.limit(80), texts_each=1000)
+    seen = {b for text, _ in rows[:80] for b in f" {text}".lower().encode()}
+    assert len({model.symbols[b] for b in seen}) == len(seen) == model.width - 1
+    assert all(r.lang_pred == r.lang for r in languages.identify(df, model).collect())
+
+
 def test_quality_grades_of_held_out_texts(spark, odd):
     generator = random.Random(3)
     marks = ["*** ", "badword ", ""]
@@ -203,5 +215,14 @@ def test_statistics_and_outliers(spark):
                                      .where(F.lit(False))).count() == 0
 
 
+def test_outliers_in_groups_of_any_size(spark):
+    generator = random.Random(9)
+    junk = " ".join(f"{w}###" for w in _sentence(generator, 40).split())
+    rows = [(i, _sentence(generator, 30 + i % 20), "en", f"s{min(i, 60)}") for i in range(120)]
+    rows += [(500 + i, junk, "en", source) for i, source in enumerate(["s1", "s60", "alone", None])]
+    found = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in found.where("not base_failed and not kept").collect()} == {500, 501, 502, 503}
+
+
 def test_vocabulary_folder_comes_from_the_environment():
     assert jobs.vocabulary("a.json") == os.path.join(os.environ["TOKENIZER_DIR"], "a.json")
