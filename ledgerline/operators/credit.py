@@ -9,10 +9,11 @@ constant-memory alternative for unbounded columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import yes_no_flag
+from ledgerline.operators.ordered import sum_before
 
 # Value ranges of a generated portfolio, inclusive.
 SCORE_RANGE = (300, 850)
@@ -172,3 +173,51 @@ def credit_segments(credit: DataFrame) -> DataFrame:
     label = label.otherwise(F.lit("subprime"))
     return credit.select("client_id", "credit_score", dti.alias("debt_to_income"),
                          flag.alias("overdue_flag"), label.alias("segment"))
+
+
+SCORECARD_FEATURES = ("credit_score", "income", "debt")
+
+
+def credit_scorecard(credit: DataFrame, bins: int = 10) -> DataFrame:
+    """How strongly score, income and debt separate overdue clients from the others, bin by bin.
+
+    Clients without a yes or no in ``overdue`` are left out. Values go to ``bins`` bins of
+    about equal size by the share of smaller values, so equal values share a bin; nulls
+    form bin 0. ``woe`` is the weight of evidence of a bin, ``iv`` the information value
+    of its feature. Clients are first counted by feature and value, and the counts of
+    smaller values are added up over a range-partitioned order.
+    """
+    flag = yes_no_flag(F.col("overdue"))
+    cells = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).cast("long").alias("value")) for name in SCORECARD_FEATURES])
+    counts = (credit.select((flag == "yes").alias("_yes"), F.inline(cells)).where("_yes IS NOT NULL").groupBy("feature", "value")
+              .agg(F.count_if("_yes").alias("yes_count"), F.count_if(~F.col("_yes")).alias("no_count")))
+    counts = counts.withColumn("_known", F.when(F.col("value").isNull(), 0).otherwise(F.col("yes_count") + F.col("no_count")))
+    placed = sum_before(counts, ["feature", "value"], "_known", "_before")
+    features = placed.groupBy("feature").agg(F.min("_before").alias("_first"), F.sum("_known").alias("_n"),
+                                             F.sum("yes_count").alias("_all_yes"), F.sum("no_count").alias("_all_no"))
+    number = F.when(F.col("value").isNull(), 0).otherwise(1 + F.expr(f"{bins} * (_before - _first) div _n"))
+    binned = (placed.join(features, "feature").groupBy("feature", number.cast("int").alias("bin"))
+              .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("yes_count").alias("yes_count"),
+                   F.sum("no_count").alias("no_count"), F.first("_all_yes").alias("_all_yes"), F.first("_all_no").alias("_all_no")))
+    shares = (binned.withColumn("yes_share", F.try_divide("yes_count", "_all_yes")).withColumn("no_share", F.try_divide("no_count", "_all_no"))
+              .withColumn("woe", F.when((F.col("yes_count") > 0) & (F.col("no_count") > 0), F.log(F.col("no_share") / F.col("yes_share")))))
+    value = F.sum((F.col("no_share") - F.col("yes_share")) * F.col("woe")).over(Window.partitionBy("feature"))
+    return shares.select("feature", "bin", "low", "high", "yes_count", "no_count", F.round("woe", 6).alias("woe"),
+                         F.round(F.coalesce(value, F.lit(0.0)), 6).alias("iv"))
+
+
+CREDIT_SCORECARD_SQL = """
+WITH c AS (SELECT *, lower(trim(overdue)) = 'yes' AS yes FROM credit_clients WHERE lower(trim(overdue)) IN ('yes', 'no')),
+v AS (SELECT 'credit_score' AS feature, credit_score AS value, yes FROM c
+      UNION ALL SELECT 'income', income, yes FROM c UNION ALL SELECT 'debt', debt, yes FROM c),
+r AS (SELECT *, rank() OVER (PARTITION BY feature ORDER BY value NULLS LAST) - 1 AS below,
+             count(value) OVER (PARTITION BY feature) AS n FROM v),
+b AS (SELECT feature, CAST(CASE WHEN value IS NULL THEN 0 ELSE 1 + 10 * below // n END AS INTEGER) AS bin,
+             min(value) AS low, max(value) AS high, count(*) FILTER (yes) AS yes_count, count(*) FILTER (NOT yes) AS no_count
+      FROM r GROUP BY 1, 2),
+s AS (SELECT *, yes_count / nullif((SELECT count(*) FROM c WHERE yes), 0) AS ys, no_count / nullif((SELECT count(*) FROM c WHERE NOT yes), 0) AS ns FROM b),
+w AS (SELECT *, CASE WHEN yes_count > 0 AND no_count > 0 THEN ln(ns / ys) END AS woe FROM s)
+SELECT feature, bin, low, high, yes_count, no_count, round(woe, 6) AS woe,
+       round(coalesce(sum((ns - ys) * woe) OVER (PARTITION BY feature), 0), 6) AS iv
+FROM w
+"""

@@ -103,6 +103,27 @@ def items_bought_together(orders: DataFrame, names_at_once: int = NAMES_AT_ONCE)
                     (F.col("orders").cast("double") * total / (F.col("held_a").cast("double") * F.col("held_b"))).alias("lift")))
 
 
+def daily_item_demand(orders: DataFrame, requests: DataFrame, days: int = 7) -> DataFrame:
+    """Units of every product ordered on each day, with the mean over that day and the ``days`` - 1 before it.
+
+    Counts the create requests that the batch engine accepts for typed ``orders``, on the
+    UTC day they were received. Every product has a row for each day from the first to the
+    last with an accepted request; the mean leaves out days before the first.
+    """
+    _, rejects, _ = apply_changes(orders, requests, methods=("POST",))
+    received = requests.where("method = 'POST'").dropDuplicates(["seq"]).select(
+        "seq", F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int")).alias("day"))
+    accepted = typed_changes(requests, ("POST",)).join(rejects.select("seq"), "seq", "left_anti").join(received, "seq")
+    lines = pin(accepted.select("day", F.inline_outer("items")).withColumn("name", strip_ws(F.col("name")))
+                .groupBy("name", "day").agg(F.sum("quantity").alias("units")))
+    ends = lines.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    products = lines.where("name != ''").select("name").distinct()
+    every_day = products.select("name", F.explode(F.sequence(F.lit(ends["first"]).cast("date"), F.lit(ends["last"]).cast("date"))).alias("day"))
+    recent = Window.partitionBy("name").orderBy("day").rowsBetween(1 - days, Window.currentRow)
+    return (every_day.join(lines, ["name", "day"], "left").withColumn("units", F.coalesce("units", F.lit(0)).cast("long"))
+            .withColumn(f"avg_{days}_days", F.avg("units").over(recent)))
+
+
 ITEMS_BOUGHT_TOGETHER_SQL = r"""
 WITH l AS (SELECT id, unnest(CAST(json_extract(items, '$[*]') AS JSON[])) AS e FROM shop_orders),
 i AS (

@@ -1,4 +1,4 @@
-"""Distributed scans over a total order: running maxima and global row numbers.
+"""Distributed scans over a total order: running maxima and sums, and global row numbers.
 
 A window over the whole table without ``PARTITION BY`` runs in one task. These
 helpers range-partition on the order key instead, scan each partition on its
@@ -68,6 +68,17 @@ def global_row_number(df: DataFrame, order_col, out_col: str, start: int = 1,
             .drop("_local_rn", "_offset", _PID))
 
 
+def sum_before(df: DataFrame, order_col, value_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out_col`` = sum of ``value_col`` over all rows before this one in unique ``order_col`` order (0 for the first)."""
+    ranged = _range_partitioned(df, order_col, partitions)
+    before = Window.partitionBy(_PID).orderBy(*_cols(order_col)).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (ranged.groupBy(_PID).agg(F.sum(value_col).alias("_part_sum"))
+             .select(_PID, F.sum("_part_sum").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")))
+    return (ranged.withColumn("_local", F.sum(value_col).over(before)).join(F.broadcast(carry), _PID)
+            .withColumn(out_col, F.coalesce("_local", F.lit(0)) + F.coalesce("_carry", F.lit(0)))
+            .drop("_local", "_carry", _PID))
+
+
 def previous_in_group(df: DataFrame, group_col: str, order_col: str, value_col: str, out_col: str,
                       partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = ``value_col`` of the previous row of the same group in

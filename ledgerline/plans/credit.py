@@ -65,3 +65,7 @@ def credit_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def overdue_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.overdue_risk_model(clients(spark, folder))
+
+
+def credit_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.credit_scorecard(clients(spark, folder))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import fraud as ops
-from ledgerline.operators import graph, models, sketches, velocity
+from ledgerline.operators import graph, models, sketches, statements, velocity
+from ledgerline.session import work_path
 from ledgerline.sources.tables import read_table
 
 
@@ -143,3 +144,14 @@ def payment_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_rule_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return velocity.fraud_rule_scorecard(payments(spark, folder))
+
+
+def transaction_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return statements.column_profile(payments(spark, folder))
+
+
+def account_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily statements; transactions that can't be booked are written to a table of their own."""
+    booked, unbooked = statements.split_bookable(payments(spark, folder))
+    unbooked.write.parquet(work_path(spark, "unbooked_transactions"))
+    return statements.account_statements(booked)

@@ -131,3 +131,7 @@ def add_status_column_default(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ADD_STATUS_COLUMN_DEFAULT_SQL = "SELECT id, 'новый' AS status FROM shop_orders"
+
+
+def daily_item_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return order_audits.daily_item_demand(parse_order_snapshot(spark, folder), order_requests(spark, folder))
