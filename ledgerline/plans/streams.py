@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import orders as order_ops
 from ledgerline.session import work_path
 from ledgerline.sources.tables import read_table
-from ledgerline.streaming import feed, feed_ingest, landing_stream, order_stream, queue, upkeep
+from ledgerline.streaming import feed, feed_ingest, landing_stream, order_stream, queue, upkeep, watchlist
 from ledgerline.streaming.common import read_stream, run_until_caught_up
 from ledgerline.sources.tables import MESSAGE_SCHEMA
 
@@ -108,3 +108,9 @@ def step_partition_health(spark: SparkSession, folder: str) -> DataFrame:
     paths = landing_stream.landing_paths(work_path(spark, "partition_health"))
     landing_stream.run_incremental_load(spark, _table_file(folder, "payment_files"), paths["curated"], paths["quarantine"], paths["checkpoint"])
     return upkeep.partition_health(spark, paths["curated"])
+
+
+def stream_watchlist_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on the live feed for accounts that earlier frauds paid."""
+    return watchlist.run_watchlist_alerts(spark, _table_file(folder, "queue_messages"), read_table(spark, folder, "payments"),
+                                          work_path(spark, "watchlist_alerts"))
