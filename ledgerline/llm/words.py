@@ -27,10 +27,9 @@ class RecentWords(dict):
         if len(self) > self.limit:
             self.older = dict(self)
             self.clear()
-        new = set(words).difference(self)
-        known = new.intersection(self.older)
-        self.update((word, self.older[word]) for word in known)
-        return list(new - known)
+        new = [word for word in set(words) if word not in self]  # set methods would go through all remembered words
+        self.update((word, self.older[word]) for word in new if word in self.older)
+        return [word for word in new if word not in self.older]
 
 
 def word_bytes(ascii_characters: bytes) -> np.ndarray:
