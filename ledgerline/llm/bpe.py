@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.shared import released
 from ledgerline.llm.words import RecentWords
 
 #: How byte-level BPE cuts text into words before merging.
@@ -246,12 +247,10 @@ def encode(df: DataFrame, vocabulary: str, text: str | Column = "text", ids: str
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition)
-        for batch in batches:
-            found: list[np.ndarray] = []
+        for batch in released(batches):
             for start in range(0, len(batch), TEXTS_AT_ONCE):
-                found += codec.encode_texts([t or "" for t in batch.slice(start, TEXTS_AT_ONCE).to_pylist()])
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
+                found = list(codec.encode_texts([t or "" for t in batch.slice(start, TEXTS_AT_ONCE).to_pylist()]))
+                yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found))
 
     return df.withColumn(ids, encoded(text))
 
@@ -266,7 +265,7 @@ def decode(df: DataFrame, vocabulary: str, ids: str | Column = "ids", text: str
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(definition)
-        for batch in batches:
+        for batch in released(batches):
             yield pa.array([codec.decode(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else ""
                             for row in batch], pa.string())
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgerline.llm.shared import written
+from ledgerline.llm.shared import released, written
 from ledgerline.session import pin
 
 #: At a similarity of 0.8, 45 bands of 6 minima miss one pair in about 800,000.
@@ -73,7 +73,7 @@ def _described(df: DataFrame, key: str, text: str, width: int) -> DataFrame:
 
     @F.arrow_udf("struct<shingles: bigint, content: binary, bands: array<bigint>>")
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in released(batches):
             sizes, contents, bands = [], [], []
             for value in batch:
                 found = shingle_set(value.as_py(), width)
@@ -127,7 +127,7 @@ def _proposed(banded: DataFrame) -> DataFrame:
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         value, first = None, None
-        for batch in batches:
+        for batch in released(batches):
             values, ids = batch["value"].to_numpy(), batch["id"].to_numpy()
             if not len(ids):
                 continue

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgerline.llm.shared import row_blocks, written
+from ledgerline.llm.shared import released, row_blocks, written
 
 KINDS = ("email", "ip", "card", "phone", "term")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -93,7 +93,7 @@ def find_base(df: DataFrame, text: str = "text") -> DataFrame:
 
     @F.arrow_udf(SPANS)
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in released(batches):
             yield _span_array([base_spans(t.as_py() or "") for t in batch])
 
     return df.withColumn("spans", found(text))
@@ -116,7 +116,7 @@ def _contexts_of(shared):
     def contexts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("term", pa.string()), ("context", pa.int64())]))
         limits, seen = dict(shared.value), defaultdict(set)
-        for texts in batches:
+        for texts in released(batches):
             rows = []
             for value in texts:
                 text, row = value.as_py() or "", []
@@ -145,7 +145,7 @@ def disclosing_terms(df: DataFrame, text: str = "text", least_contexts: int = 3,
     @F.arrow_udf("array<struct<entity: string, term: string, context: bigint>>")
     def near(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("context", pa.int64())]))
-        for texts, spans in batches:
+        for texts, spans in released(batches):
             yield pa.array([[{"entity": _entity(s["kind"], t[s["start"]:s["end"]]), "term": t[a:b].lower(),
                               "context": _context(t, a, b)}
                              for s in found for a, b in _words_around(t, s["start"], s["end"])]
@@ -175,7 +175,7 @@ def _with_terms(shared):
     @F.arrow_udf(SPANS)
     def extended(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         terms = shared.value
-        for texts, spans in batches:
+        for texts, spans in released(batches):
             rows = []
             for value, found in zip(texts, spans.to_pylist()):
                 known = [(s["kind"], s["start"], s["end"]) for s in found]
@@ -218,7 +218,7 @@ def redact(df: DataFrame, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("string")
     def redacted(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spans in batches:
+        for texts, spans in released(batches):
             out = []
             for value, found in zip(texts, spans.to_pylist()):
                 t = value.as_py()

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import bounded_sample
+from ledgerline.llm.shared import bounded_sample, released
 from ledgerline.llm.words import RecentWords
 
 BUCKETS = 1 << 18
@@ -132,7 +132,7 @@ def train_grades(documents: DataFrame, ratings: DataFrame, levels: int, key: str
     @F.arrow_udf("array<int>")
     def features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = RecentWords()
-        for batch in batches:
+        for batch in released(batches):
             yield pa.array([text_features(t.as_py(), cache) for t in batch], pa.list_(pa.int32()))
 
     rows = (documents.where(F.col(text).isNotNull())
@@ -160,7 +160,7 @@ def grade(df: DataFrame, model: GradeModel, text: str = "text", top: int | None
     @F.arrow_udf("struct<expected_grade: double, tail_probability: double>")
     def graded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model, cache = shared.value, RecentWords()
-        for batch in batches:
+        for batch in released(batches):
             texts = (t.as_py() or "" for t in batch)
             scores = np.array([model.weights[text_features(t, cache)].sum(dtype=np.float64)
                                if t and not t.isspace() else -np.inf for t in texts])

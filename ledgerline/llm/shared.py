@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,16 @@ def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     return df.where(slot < int(SAMPLE_SLOTS * rows / total))
 
 
+def released(batches: Iterator) -> Iterator:
+    """The same batches; before each one, Arrow returns memory that earlier batches and tasks left to the system.
+
+    Workers live on from stage to stage, so what they hold on to would add up.
+    """
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        yield batch
+
+
 def row_blocks(df: DataFrame, rows: int) -> Iterator[list]:
     """The rows of ``df`` as lists of at most ``rows``, fetched one partition at a time."""
     block: list = []
