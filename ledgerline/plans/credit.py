@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import credit as ops
-from ledgerline.operators import models
+from ledgerline.operators import models, release
 from ledgerline.session import work_path
 from ledgerline.sources import sinks
 from ledgerline.sources.tables import read_table
@@ -69,3 +69,7 @@ def overdue_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def credit_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return ops.credit_scorecard(clients(spark, folder))
+
+
+def anonymous_credit_release(spark: SparkSession, folder: str) -> DataFrame:
+    return release.anonymous_credit_release(clients(spark, folder))
