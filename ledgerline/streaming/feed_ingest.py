@@ -54,7 +54,8 @@ def _settle_block(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState)
     every = known | fresh
     first = key[0] * BLOCK
     own = new[(new["digest"] != "") & (new["seq"] >= first)]
-    stored = own[[every.get(seq - 1) != digest for seq, digest in zip(own["seq"], own["digest"])]]
+    # .loc takes an empty list as no rows; plain brackets would take it as no columns
+    stored = own.loc[[every.get(seq - 1) != digest for seq, digest in zip(own["seq"], own["digest"])]]
     late = [seq + 1 for seq, digest in fresh.items() if digest and known.get(seq + 1) == digest]
     if len(every) > BLOCK:
         state.update((True, [], []))

@@ -59,3 +59,11 @@ def test_feed_of_a_folder(spark, request, folder):
     table = streams.stream_feed_ingest(spark, path)
     expected = clean.where("reason IS NULL").select(*table.columns)
     assert table.count() == expected.count() and table.exceptAll(expected).count() == 0
+
+
+def test_block_without_feed_messages_of_its_own(spark, tmp_path):
+    # Messages made up for the test: the last one opens a new block and belongs to another queue.
+    last = feed_ingest.BLOCK - 1
+    arrive(spark, str(tmp_path / "in"), [(last, "tx-feed", GOOD), (last + 1, "smoke-queue", "hello")])
+    table = feed_ingest.run_feed_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert [r.seq for r in table.collect()] == [last]
