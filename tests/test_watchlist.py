@@ -8,7 +8,7 @@ import pytest
 
 from ledgerline.plans import streams
 from ledgerline.sources.tables import MESSAGE_SCHEMA
-from ledgerline.streaming import watchlist
+from ledgerline.streaming import feed_ingest, watchlist
 
 
 @pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
@@ -36,3 +36,13 @@ def test_restarts_and_late_originals(spark, tmp_path):
     assert sorted((r.seq, r.role, r.account, r.known_frauds, r.type, r.amount) for r in alerts.collect()) == [
         (1, "receiver", "B", 1, "TRANSFER", 1.0), (1, "sender", "A", 2, "TRANSFER", 1.0), (3, "receiver", "A", 2, None, None),
         (3, "sender", "B", 1, None, None), (5, "receiver", "A", 2, "DEBIT", 2.0), (5, "sender", "A", 2, "DEBIT", 2.0)]
+
+
+def test_last_message_on_another_queue(spark, tmp_path):
+    # Messages made up for the test: the second one opens a new block of numbers without any feed message.
+    last = feed_ingest.BLOCK - 1
+    messages = [(last, "tx-feed", "1,TRANSFER,1.0,A,0,0,B,0,0,0,0"), (last + 1, "smoke-queue", "hello")]
+    spark.createDataFrame([(*m, dt.datetime(2024, 1, 1)) for m in messages], MESSAGE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "feed"))
+    frauds = spark.createDataFrame([(1, "A", 1)], "tx_id long, nameDest string, isFraud int")
+    alerts = watchlist.run_watchlist_alerts(spark, str(tmp_path / "feed"), frauds, str(tmp_path / "out"))
+    assert [(r.seq, r.role, r.account) for r in alerts.collect()] == [(last, "sender", "A")]
