@@ -94,3 +94,23 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame(chain, "src string, dst string")
     comps = {r.node: r.component for r in graph.connected_components(edges).collect()}
     assert set(comps.values()) == {"A0000"} and len(comps) == 301
+
+
+def _kept_rows(monkeypatch) -> list[int]:
+    """Filled with the size of every table that a graph job keeps between its steps."""
+    sizes, pin = [], graph.pin
+
+    def counted(df):
+        out = pin(df)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(graph, "pin", counted)
+    return sizes
+
+
+def test_components_shrink_the_graph(spark, monkeypatch):
+    sizes = _kept_rows(monkeypatch)
+    chain = [(f"A{i:04d}", f"A{i + 1:04d}") for i in range(300)]
+    assert graph.connected_components(spark.createDataFrame(chain, "src string, dst string")).count() == 301
+    assert sum(sizes) < 9 * len(chain)
