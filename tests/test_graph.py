@@ -114,3 +114,11 @@ def test_components_shrink_the_graph(spark, monkeypatch):
     chain = [(f"A{i:04d}", f"A{i + 1:04d}") for i in range(300)]
     assert graph.connected_components(spark.createDataFrame(chain, "src string, dst string")).count() == 301
     assert sum(sizes) < 9 * len(chain)
+
+
+def test_pagerank_rounds_leave_out_accounts_that_never_receive(spark, monkeypatch):
+    sizes = _kept_rows(monkeypatch)
+    paid = [("TRANSFER", f"C{i}", "A") for i in range(300)] + [("TRANSFER", "A", "B")]
+    ranks = graph.receiver_pagerank(spark.createDataFrame(paid, "type string, nameOrig string, nameDest string"))
+    assert ranks.count() == 302
+    assert sum(sizes) < 5 * len(paid)
