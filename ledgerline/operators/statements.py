@@ -16,6 +16,9 @@ from ledgerline.sources.tables import TX_COLUMNS
 INTO_ORIGIN = ("CASH_IN",)
 OUT_OF_ORIGIN = ("CASH_OUT", "PAYMENT", "TRANSFER", "DEBIT")
 
+#: Transactions a task is meant to handle; larger tables are dealt to more tasks.
+ROWS_A_TASK = 500_000
+
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: nulls, distinct values, rows with the most frequent value, and the range of numbers.
@@ -40,20 +43,27 @@ SELECT '{name}' AS column_name, (SELECT count(*) FROM payments WHERE {name} IS N
 FROM (SELECT {name}, count(*) AS n FROM payments WHERE {name} IS NOT NULL GROUP BY {name})""" for name in ("tx_id", *TX_COLUMNS))
 
 
-def split_bookable(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
+def tasks_for(tx: DataFrame) -> int:
+    """How many tasks to deal ``tx`` to, so that the memory of one doesn't grow with the table."""
+    return max(int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-tx.count() // ROWS_A_TASK))
+
+
+def split_bookable(tx: DataFrame, tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Distinct transactions that can be booked, with ``_into_origin``, and those of another or no type or without an amount."""
+    tx = tx.repartition(tasks, "tx_id") if tasks else tx
     kind = F.upper(strip_ws(F.col("type")))
     bookable = F.coalesce(kind.isin(*INTO_ORIGIN, *OUT_OF_ORIGIN), F.lit(False)) & F.col("amount").isNotNull()
     return (distinct_transactions(tx.where(bookable)).withColumn("_into_origin", kind.isin(*INTO_ORIGIN)),
             distinct_transactions(tx.where(~bookable)))
 
 
-def account_statements(booked: DataFrame) -> DataFrame:
+def account_statements(booked: DataFrame, tasks: int | None = None) -> DataFrame:
     """Payments, money in and out, and the running net of each account and day with a booked transaction.
 
     ``booked`` comes from ``split_bookable``. A payment to oneself counts once, and on both
     sides. Transactions are added up per account and day before the running sum, whose
-    window so holds one row per day, however busy the account.
+    window so holds one row per day, however busy the account. Sides are dealt to
+    ``tasks`` by account and day, which also spreads a busy account.
     """
     def side(account: str, receives: Column, counted: Column) -> Column:
         return F.struct(F.col(account).alias("account"), F.when(counted, 1).otherwise(0).alias("payments"),
@@ -63,8 +73,10 @@ def account_statements(booked: DataFrame) -> DataFrame:
     day = (1 + F.floor((F.col("step") - 1) / 24)).cast("int").alias("day")
     sides = F.array(side("nameOrig", F.col("_into_origin"), F.lit(True)),
                     side("nameDest", ~F.col("_into_origin"), F.col("nameDest") != F.col("nameOrig")))
-    daily = (booked.select(day, F.inline(sides)).groupBy("account", "day")
+    lines = booked.select(day, F.inline(sides))
+    daily = ((lines.repartition(tasks, "account", "day") if tasks else lines).groupBy("account", "day")
              .agg(*[F.sum(name).alias(name) for name in ("payments", "money_in", "money_out")]))
+    daily = daily.repartition(tasks, "account") if tasks else daily
     so_far = Window.partitionBy("account").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("net_to_date", F.round(F.sum(F.col("money_in") - F.col("money_out")).over(so_far), 2))
 

@@ -152,6 +152,8 @@ def transaction_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def account_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Daily statements; transactions that can't be booked are written to a table of their own."""
-    booked, unbooked = statements.split_bookable(payments(spark, folder))
+    tx = payments(spark, folder)
+    tasks = statements.tasks_for(tx)
+    booked, unbooked = statements.split_bookable(tx, tasks)
     unbooked.write.parquet(work_path(spark, "unbooked_transactions"))
-    return statements.account_statements(booked)
+    return statements.account_statements(booked, tasks)

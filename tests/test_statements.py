@@ -83,3 +83,11 @@ def test_demand_of_days_without_orders(spark):
     assert got == {("pen", 1): (0, 0.0), ("pen", 2): (0, 0.0), ("pen", 3): (3, 1.0), ("pen", 4): (3, 1.5),
                    ("Pen", 1): (4, 4.0), ("Pen", 2): (0, 2.0), ("Pen", 3): (0, 4 / 3), ("Pen", 4): (0, 1.0)}
     assert order_audits.daily_item_demand(orders, requests.limit(0)).count() == 0
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark, sf_small, monkeypatch):
+    tx = fraud_plans.payments(spark, sf_small)
+    monkeypatch.setattr(statements, "ROWS_A_TASK", 100)
+    tasks = statements.tasks_for(tx)
+    assert tasks == -(-tx.count() // 100)
+    assert fraud_plans.account_statements(spark, sf_small).rdd.getNumPartitions() == tasks
