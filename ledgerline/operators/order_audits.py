@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import strip_ws
-from ledgerline.operators.order_changes import ORDER_FIELDS, apply_changes, high_water_mark, typed_changes
+from ledgerline.operators.order_changes import ORDER_FIELDS, apply_typed_changes, high_water_mark, typed_changes
 from ledgerline.operators.ordered import global_row_number
 from ledgerline.operators.orders import parse_order_snapshot, status_events
 from ledgerline.session import pin
@@ -25,7 +25,7 @@ def order_history(orders: DataFrame, requests: DataFrame) -> DataFrame:
     """
     mark = high_water_mark(orders).first()["hwm"]
     changes = pin(typed_changes(requests))
-    _, rejects, _ = apply_changes(orders, requests, hwm=mark)
+    _, rejects, _ = apply_typed_changes(orders, changes, hwm=mark)
     accepted = pin(changes.join(rejects.select("seq"), "seq", "left_anti"))
     created = global_row_number(accepted.where("method = 'POST'").select("seq"), "seq", "id", start=mark + 1)
     requested = accepted.join(created, "seq", "left").withColumn("id", F.coalesce("id", "order_id"))
@@ -110,10 +110,11 @@ def daily_item_demand(orders: DataFrame, requests: DataFrame, days: int = 7) ->
     UTC day they were received. Every product has a row for each day from the first to the
     last with an accepted request; the mean leaves out days before the first.
     """
-    _, rejects, _ = apply_changes(orders, requests, methods=("POST",))
+    changes = pin(typed_changes(requests, ("POST",)))
+    _, rejects, _ = apply_typed_changes(orders, changes, methods=("POST",))
     received = requests.where("method = 'POST'").dropDuplicates(["seq"]).select(
         "seq", F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int")).alias("day"))
-    accepted = typed_changes(requests, ("POST",)).join(rejects.select("seq"), "seq", "left_anti").join(received, "seq")
+    accepted = changes.join(rejects.select("seq"), "seq", "left_anti").join(received, "seq")
     lines = pin(accepted.select("day", F.inline_outer("items")).withColumn("name", strip_ws(F.col("name")))
                 .groupBy("name", "day").agg(F.sum("quantity").alias("units")))
     ends = lines.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()

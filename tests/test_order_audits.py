@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerline.operators import order_audits
+from ledgerline.operators import order_audits, order_changes
 from ledgerline.operators.order_changes import ORDER_FIELDS, apply_changes, typed_changes
 from ledgerline.operators.orders import parse_order_snapshot
 from ledgerline.plans import orders as plans
@@ -85,3 +85,16 @@ def test_very_long_orders_are_paired_in_blocks(spark):
     assert {(r.item_a, r.item_b): (r.orders, round(r.lift, 9)) for r in got} == {
         (a, b): (n, round(n * 4 / (held[a] * held[b]), 9)) for (a, b), n in want.items()}
     assert len(got) == len(want)
+
+
+@pytest.mark.parametrize("job", ["order_history", "daily_item_demand"])
+def test_request_bodies_are_read_once(spark, sf_small, monkeypatch, job):
+    reads = []
+
+    def counted(*args):
+        reads.append(args)
+        return typed_changes(*args)
+
+    for module in (order_audits, order_changes):
+        monkeypatch.setattr(module, "typed_changes", counted)
+    assert getattr(plans, job)(spark, sf_small).count() > 0 and len(reads) == 1
