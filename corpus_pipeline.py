@@ -55,8 +55,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with personal data and the words that disclose it replaced."""
-    out = personal_data.redact(personal_data.find_personal_data(docs))
+    """All documents, with personal data and the words that disclose it replaced.
+
+    What is found is written before it is replaced: in one job both steps would keep
+    Python workers of their own, and all of these stay in memory for the next stage.
+    """
+    out = personal_data.redact(written(personal_data.find_personal_data(docs), "corpus-found"))
     return out.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -134,25 +134,28 @@ def _contexts_of(shared):
     return contexts
 
 
+def _words_near_data(df: DataFrame, text: str) -> DataFrame:
+    """(entity, term, context): the words around personal data in ``df``, found from the texts in one Python step."""
+
+    @F.arrow_udf("array<struct<entity: string, term: string, context: bigint>>")
+    def near(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("context", pa.int64())]))
+        for texts in released(batches):
+            yield pa.array([[{"entity": _entity(data, t[start:end]), "term": t[a:b].lower(), "context": _context(t, a, b)}
+                             for data, start, end in base_spans(t) for a, b in _words_around(t, start, end)]
+                            for t in (value.as_py() or "" for value in texts)], kind)
+
+    return df.select(F.explode(near(text)).alias("n")).select("n.*")
+
+
 def disclosing_terms(df: DataFrame, text: str = "text", least_contexts: int = 3, least_share: float = 0.5) -> DataFrame:
-    """(entity, term, share): words of ``df`` that reveal a protected entity, from its ``spans``.
+    """(entity, term, share): words of ``df`` that reveal a protected entity, a value of personal data.
 
     A word needs ``least_contexts`` distinct contexts with the entity, and these must
     be ``least_share`` of all its contexts in the corpus: it then reveals all but
     -log2(share) bits of the entity's information.
     """
-
-    @F.arrow_udf("array<struct<entity: string, term: string, context: bigint>>")
-    def near(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("context", pa.int64())]))
-        for texts, spans in released(batches):
-            yield pa.array([[{"entity": _entity(s["kind"], t[s["start"]:s["end"]]), "term": t[a:b].lower(),
-                              "context": _context(t, a, b)}
-                             for s in found for a, b in _words_around(t, s["start"], s["end"])]
-                            for t, found in zip(texts.to_pylist(), spans.to_pylist())], kind)
-
-    with_data = df.where(F.size("spans") > 0)
-    together = (with_data.select(F.explode(near(text, "spans")).alias("n")).select("n.*").distinct()
+    together = (_words_near_data(df, text).distinct()
                 .groupBy("entity", "term").agg(F.count("*").alias("near")).where(F.col("near") >= least_contexts))
     together = written(together, "near-terms")
 

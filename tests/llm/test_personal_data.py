@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import corpus_pipeline
 from ledgerline.llm import personal_data
 
 
@@ -19,3 +20,12 @@ def test_spans_and_disclosing_words(spark):
     clean = {r.doc_id: r.text for r in personal_data.redact(personal_data.find_personal_data(df)).collect()}
     assert clean[0] == "On day0 the office of [TERM] at [EMAIL] wrote number0 to all" and clean[90] is None
     assert personal_data.find_personal_data(df.limit(0)).count() == 0
+
+
+def test_each_job_has_one_python_step(spark):
+    """Every further one would keep a Python worker for each task. The address is made up for the test."""
+    docs = spark.createDataFrame([(1, "write to zor@mail.example.com", 29), (2, None, None)], "doc_id long, text string, n_chars long")
+    clean = corpus_pipeline.redact_personal_data(spark, docs, "")
+    assert sorted(map(tuple, clean.collect())) == [(1, "write to [EMAIL]", 16), (2, None, None)]
+    for df in (clean, personal_data._words_near_data(docs, "text")):
+        assert df._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
